@@ -1,81 +1,93 @@
 """Distributed global rank, exact quantiles and quota splits.
 
 A global `row_number()` without a partition pulls a whole table into one task. These helpers
-rank by range partitioning instead: rows are range-partitioned and sorted on the ordering key,
-each row's position inside its partition comes from `monotonically_increasing_id`, and a tiny
-table of per-partition counts (one row per partition) supplies the offsets.
+rank in buckets instead: the first ordering column is cut at approximate quantiles (a few
+hundred numbers, fixed once as literals), so the bucket of a row is a pure function of its
+values and rows are spread evenly. Each bucket is ranked by its own window; a small table of
+per-bucket counts supplies the offsets. Because buckets depend only on row values, a recomputed
+task after an executor loss lands every row in the same bucket again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cairn.functions.core import col
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _n_buckets(df: DataFrame, num_buckets: int | None) -> int:
+    if num_buckets:
+        return num_buckets
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def global_rank(df: DataFrame, order, rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """Add `rank_col`: the 0-based position of each row in ascending `order` over the whole table.
+def _search(v: Column, bounds: list, lo: int, hi: int) -> Column:
+    """Number of bounds strictly below v, by a balanced comparison tree over bounds[lo:hi]."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(v > F.lit(bounds[mid]), _search(v, bounds, mid + 1, hi)).otherwise(_search(v, bounds, lo, mid))
 
-    `order` must be a total order (end it with a unique key) for the rank to be reproducible.
-    """
-    order = [col(c) for c in order]
-    n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    pos = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    counts = pos.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    # One row per partition: a bounded broadcast.
-    out = pos.join(F.broadcast(offsets), "_pid").withColumn(
-        rank_col,
-        (F.col("_off") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)).cast("long"),
-    )
-    return out.drop("_pid", "_mid", "_off")
+
+def bucket_of(df: DataFrame, first: Column, num_buckets: int | None = None) -> Column:
+    """A bucket number that never decreases as `first` grows, with about equal bucket sizes."""
+    n = _n_buckets(df, num_buckets)
+    dtype = df.select(first.alias("_f")).schema["_f"].dataType
+    if n <= 1 or not isinstance(dtype, T.NumericType):
+        return F.lit(0)
+    probs = [i / n for i in range(1, n)]
+    got = df.agg(F.percentile_approx(first.cast("double"), probs, 10000).alias("b")).first()["b"]
+    bounds = sorted({float(b) for b in (got or []) if b is not None})
+    if not bounds:
+        return F.lit(0)
+    return _search(first.cast("double"), bounds, 0, len(bounds))
 
 
 def rank_within(df: DataFrame, groups: list[str], order, rank_col: str = "rank",
-                num_partitions: int | None = None) -> DataFrame:
-    """0-based rank inside each group, computed with one global range sort.
+                num_buckets: int | None = None) -> DataFrame:
+    """0-based rank inside each group by ascending `order` (a total order: end it with a key).
 
-    Unlike `row_number` over `partitionBy(groups)`, a group holding a third of the table is
-    spread over many tasks. Group sizes come back as `<rank_col>_n`.
+    A group holding a third of the table is still spread over many buckets. Group sizes come
+    back as `<rank_col>_n`.
     """
-    ranked = global_rank(df, [*groups, *order], "_g", num_partitions)
-    starts = ranked.groupBy(*groups).agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias(f"{rank_col}_n"))
-    return (
-        ranked.join(starts, groups)
-        .withColumn(rank_col, F.col("_g") - F.col("_start"))
-        .drop("_g", "_start")
+    order = [col(c) for c in order]
+    keyed = df.withColumn("_bkt", bucket_of(df, order[0], num_buckets))
+    counts = keyed.groupBy(*groups, "_bkt").agg(F.count(F.lit(1)).alias("_c"))
+    gw = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(1))
+    # One row per (group, bucket): a small table, broadcast back.
+    offsets = counts.select(
+        *groups, "_bkt",
+        F.coalesce(F.sum("_c").over(gw.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_c").over(gw).alias(f"{rank_col}_n"),
     )
+    w = Window.partitionBy(*groups, "_bkt").orderBy(*order)
+    ranked = keyed.withColumn("_in", F.row_number().over(w) - 1)
+    out = ranked.join(F.broadcast(offsets), [*groups, "_bkt"]).withColumn(rank_col, (F.col("_off") + F.col("_in")).cast("long"))
+    return out.drop("_bkt", "_in", "_off")
+
+
+def global_rank(df: DataFrame, order, rank_col: str = "rank", num_buckets: int | None = None) -> DataFrame:
+    """Add `rank_col`: the 0-based position of each row in ascending `order` over the whole table."""
+    return rank_within(df, [], order, rank_col, num_buckets).drop(f"{rank_col}_n")
 
 
-def quantiles_long(df: DataFrame, columns: list[str], qs: list[float], num_partitions: int | None = None) -> DataFrame:
+def quantiles_long(df: DataFrame, columns: list[str], qs: list[float], num_buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position q (n - 1), zero-based.
 
     Returns one row per (column, q): `column`, `q`, `value` (null for a column without values).
-    Values of all columns are unpivoted and ranked in one range sort, so nothing is gathered in
-    one task; only the two order statistics around each position are kept.
+    Values are ranked in value buckets, so nothing is gathered in one task; only the two order
+    statistics around each position are kept.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
-        ).alias("s")
-    ).select("s.column", "s.v").where(F.col("v").isNotNull())
-    ranked = rank_within(long, ["column"], [F.col("v")], "pos", num_partitions)
+    parts = []
+    for c in columns:
+        vals = df.select(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
+        # Bucket bounds per column, so columns of different ranges each spread evenly.
+        parts.append(rank_within(vals, ["column"], [F.col("v")], "pos", num_buckets))
+    ranked = parts[0]
+    for p in parts[1:]:
+        ranked = ranked.unionByName(p)
     spark = df.sparkSession
     qdf = spark.createDataFrame([(c, float(q)) for c in columns for q in qs], "column string, q double")
     sizes = ranked.groupBy("column").agg(F.max("pos_n").alias("n"))

@@ -113,9 +113,6 @@ def boxplot_stats(df: DataFrame, column: str) -> DataFrame:
         F.min(F.when(v >= lo_lim, v)).alias("low_whisker"),
         F.max(F.when(v <= hi_lim, v)).alias("high_whisker"),
     )
-    lw = F.col("low_whisker")
-    hw = F.col("high_whisker")
-    outl = df.where(v.isNotNull()).agg(F.count(F.lit(1)).alias("_n"))
     res = agg.first()
     n_out = df.where((v < F.lit(res["low_whisker"])) | (v > F.lit(res["high_whisker"]))).count()
     return df.sparkSession.createDataFrame(
@@ -128,7 +125,9 @@ def histogram(df: DataFrame, column: str, bins: int = 30, by: str | None = None)
     """Equal-width bins between each group's min and max (a-0.5, b+0.5 when equal); the last bin
     also holds the maximum. Empty bins appear with count 0."""
     v = F.col(column).cast("double")
-    keys = [by] if by else []
+    if by is None:
+        df = df.withColumn("_all", F.lit(0))
+    keys = [by or "_all"]
     vals = df.select(*keys, v.alias("v")).where(F.col("v").isNotNull())
     ext = vals.groupBy(*keys).agg(F.min("v").alias("a0"), F.max("v").alias("b0"), F.count(F.lit(1)).alias("n"))
     ext = (
@@ -137,7 +136,7 @@ def histogram(df: DataFrame, column: str, bins: int = 30, by: str | None = None)
         .withColumn("w", (F.col("b") - F.col("a")) / F.lit(bins))
     )
     # One row per group: small, joined by broadcast.
-    binned = vals.join(F.broadcast(ext.select(*keys, "a", "w")), keys) if keys else vals.crossJoin(F.broadcast(ext.select("a", "w")))
+    binned = vals.join(F.broadcast(ext.select(*keys, "a", "w")), keys)
     binned = binned.withColumn("bin", F.least(F.floor((F.col("v") - F.col("a")) / F.col("w")).cast("int"), F.lit(bins - 1)))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = ext.select(*keys, "a", "w", "n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -150,7 +149,7 @@ def histogram(df: DataFrame, column: str, bins: int = 30, by: str | None = None)
         "n",
         "w",
     )
-    return out
+    return out.drop("_all")
 
 
 def kde(df: DataFrame, column: str, points: int = 200, out_name: str | None = None) -> DataFrame:
