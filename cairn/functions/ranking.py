@@ -46,14 +46,15 @@ def bucket_of(df: DataFrame, first: Column, num_buckets: int | None = None) -> C
 
 
 def rank_within(df: DataFrame, groups: list[str], order, rank_col: str = "rank",
-                num_buckets: int | None = None) -> DataFrame:
+                num_buckets: int | None = None, bucket: Column | None = None) -> DataFrame:
     """0-based rank inside each group by ascending `order` (a total order: end it with a key).
 
     A group holding a third of the table is still spread over many buckets. Group sizes come
-    back as `<rank_col>_n`.
+    back as `<rank_col>_n`. `bucket` may supply a ready bucket column (non-decreasing in the
+    order within each group).
     """
     order = [col(c) for c in order]
-    keyed = df.withColumn("_bkt", bucket_of(df, order[0], num_buckets))
+    keyed = df.withColumn("_bkt", bucket if bucket is not None else bucket_of(df, order[0], num_buckets))
     counts = keyed.groupBy(*groups, "_bkt").agg(F.count(F.lit(1)).alias("_c"))
     gw = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(1))
     # One row per (group, bucket): a small table, broadcast back.
@@ -80,14 +81,21 @@ def quantiles_long(df: DataFrame, columns: list[str], qs: list[float], num_bucke
     Values are ranked in value buckets, so nothing is gathered in one task; only the two order
     statistics around each position are kept.
     """
-    parts = []
+    n = _n_buckets(df, num_buckets)
+    probs = [i / n for i in range(1, n)]
+    # Bucket bounds of every column from one aggregate; each column is cut at its own bounds.
+    got = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 10000).alias(c) for c in columns]).first()
+    v = F.col("v")
+    bucket = F.lit(0)
     for c in columns:
-        vals = df.select(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
-        # Bucket bounds per column, so columns of different ranges each spread evenly.
-        parts.append(rank_within(vals, ["column"], [F.col("v")], "pos", num_buckets))
-    ranked = parts[0]
-    for p in parts[1:]:
-        ranked = ranked.unionByName(p)
+        bounds = sorted({float(b) for b in (got[c] or []) if b is not None})
+        bucket = F.when(F.col("column") == F.lit(c), _search(v, bounds, 0, len(bounds))).otherwise(bucket)
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
+        ).alias("s")
+    ).select("s.column", "s.v").where(F.col("v").isNotNull())
+    ranked = rank_within(long, ["column"], [v], "pos", bucket=bucket)
     spark = df.sparkSession
     qdf = spark.createDataFrame([(c, float(q)) for c in columns for q in qs], "column string, q double")
     sizes = ranked.groupBy("column").agg(F.max("pos_n").alias("n"))
