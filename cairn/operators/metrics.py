@@ -91,7 +91,7 @@ def roc_auc_ovr(df: DataFrame, label: str, scores: dict) -> DataFrame:
         parts.append(F.struct(F.lit(c).alias("cls"), F.col(s).cast("double").alias("score"), (F.col(label) == F.lit(c)).alias("pos")))
     long = df.select(F.explode(F.array(*parts)).alias("p")).select("p.*")
     per_score = long.groupBy("cls", "score").agg(
-        F.sum(F.when("pos", 1).otherwise(0)).alias("np"), F.sum(F.when("pos", 0).otherwise(1)).alias("nn")
+        F.sum(F.when(F.col("pos"), 1).otherwise(0)).alias("np"), F.sum(F.when(F.col("pos"), 0).otherwise(1)).alias("nn")
     )
     w = Window.partitionBy("cls").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     # Negatives strictly below each score; the window per class runs over distinct scores only.
