@@ -166,16 +166,17 @@ def normalized_stack(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pad(spark: SparkSession, base: str) -> DataFrame:
-    b1 = bands(spark, base).where(F.col("band") == "B01")
-    mx = b1.agg(F.max("height").alias("H"), F.max("width").alias("W")).first()
+    b1 = bands(spark, base).where(F.col("band") == "B01").select("tile_id", F.col("height").alias("_h"), F.col("width").alias("_w"), "pixels")
+    mx = b1.agg(F.max("_h").alias("H"), F.max("_w").alias("W")).first()
     H, W = int(mx["H"]), int(mx["W"])
 
     def val(i):
         r = (i / W).cast("int")
         c = i % W
-        inside = (r < F.col("height")) & (c < F.col("width"))
-        return F.when(inside, F.get("pixels", (r * F.col("width") + c).cast("int"))).otherwise(F.lit(0.0).cast("float"))
+        inside = (r < F.col("_h")) & (c < F.col("_w"))
+        return F.when(inside, F.get("pixels", (r * F.col("_w") + c).cast("int"))).otherwise(F.lit(0.0).cast("float"))
 
+    # Input sizes keep their own names: an output alias `width` would shadow them in this select.
     return b1.select("tile_id", F.lit(H).alias("height"), F.lit(W).alias("width"),
                      F.transform(F.sequence(F.lit(0), F.lit(H * W - 1)), val).alias("pixels"))
 
