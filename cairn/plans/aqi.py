@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
+
 from pyspark.ml.regression import GBTRegressor, LinearRegressionModel
 from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -249,6 +251,147 @@ def artifact_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return before.join(after, "reading_id")
 
 
+# ----------------------------------------------------------------------------------------------
+# Unsupervised views of the training rows: k-means profile and a two-component projection.
+# ----------------------------------------------------------------------------------------------
+
+Z_MEASURES = [f"{m}_z" for m in MEASURES]
+
+
+def standardised_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Training rows (double) with each measure z-scored by its mean and population std."""
+    rows = training_rows(spark, base)
+    scaler = prep.standard_scale_fit(rows, MEASURES)
+    return prep.scale_with(rows, scaler, "_z")
+
+
+def kmeans_profile(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Five k-means groups of the standardised measures, profiled by size and unscaled means.
+
+    The labelling is the best of several seeded runs polished until every row sits at its
+    nearest centroid; the profile is one grouped aggregate (map-side combined).
+    """
+    from cairn.operators import cluster
+
+    z = standardised_rows(spark, base).persist()
+    labelled, _, _ = cluster.kmeans(z, Z_MEASURES, k, seeds=tuple(range(1, 7)))
+    out = labelled.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("size"), *[F.avg(c).cast("double").alias(c) for c in AIR_VALUES])
+    return out
+
+
+def pca_components(z: DataFrame, columns: list[str], n: int = 2):
+    """Top `n` unit eigenvectors of the covariance of `columns` (largest entry signed positive),
+    the explained-variance ratios and the column means. One aggregate pass; the d x d matrix
+    is the only thing that reaches the driver."""
+    import numpy as np
+
+    d = len(columns)
+    aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)]
+    aggs += [F.covar_pop(a, b).alias(f"c{i}_{j}") for i, a in enumerate(columns) for j, b in enumerate(columns) if j >= i]
+    r = z.agg(*aggs).first()
+    cov = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    comps = []
+    for j in range(n):
+        v = vecs[:, j]
+        if v[np.argmax(np.abs(v))] < 0:
+            v = -v
+        comps.append(v)
+    ratios = vals[:n] / vals.sum()
+    means = [float(r[f"m{i}"]) for i in range(d)]
+    return comps, [float(x) for x in ratios], means
+
+
+def pca_2d(spark: SparkSession, base: str) -> DataFrame:
+    """Projection of the centred, standardised measures on the first two principal components."""
+    z = standardised_rows(spark, base).persist()
+    comps, ratios, means = pca_components(z, Z_MEASURES, 2)
+    proj = []
+    for v in comps:
+        e = F.lit(0.0)
+        for c, m, w in zip(Z_MEASURES, means, v):
+            e = e + F.lit(float(w)) * (F.col(c) - F.lit(m))
+        proj.append(e)
+    return z.select(F.col("reading_id").cast("long"), proj[0].alias("pc1"), proj[1].alias("pc2"),
+                    F.lit(ratios[0]).alias("explained1"), F.lit(ratios[1]).alias("explained2"))
+
+
+# ----------------------------------------------------------------------------------------------
+# Calendar forecast: per city, least squares of hourly mean AQI on hour, day of month and month.
+# Each city's fit needs only its moment sums (one grouped aggregate, combined map-side), so a
+# city holding a third of all rows costs no more than any other; the solve runs per city row.
+# ----------------------------------------------------------------------------------------------
+
+CALENDAR_TERMS = ["hour", "day", "month"]
+FORECAST_HOURS = 17_520
+
+
+def city_hourly_aqi(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of non-null AQI per city and hour, hours without a value left out."""
+    cur = current_readings(spark, base).where(F.col("aqi").isNotNull())
+    return cur.groupBy("city", "ts").agg(F.avg("aqi").alias("y"))
+
+
+def _calendar(ts: str = "ts") -> dict:
+    return {"hour": F.hour(ts).cast("double"), "day": F.dayofmonth(ts).cast("double"), "month": F.month(ts).cast("double")}
+
+
+def _solve_calendar(batches):
+    import numpy as np
+
+    d = len(CALENDAR_TERMS)
+    for pdf in batches:
+        out = {"city": [], "b0": [], "b_hour": [], "b_day": [], "b_month": []}
+        for _, r in pdf.iterrows():
+            n = float(r["n"])
+            mx = np.array([r[f"s_{a}"] for a in CALENDAR_TERMS]) / n
+            my = r["s_y"] / n
+            sxx = np.array([[r[f"s_{a}_{b}" if i <= j else f"s_{b}_{a}"] for j, b in enumerate(CALENDAR_TERMS)]
+                            for i, a in enumerate(CALENDAR_TERMS)]) - n * np.outer(mx, mx)
+            sxy = np.array([r[f"s_{a}_y"] for a in CALENDAR_TERMS]) - n * mx * my
+            # A term that never changes over the city's series is dropped (coefficient 0).
+            keep = [i for i, a in enumerate(CALENDAR_TERMS) if r[f"min_{a}"] != r[f"max_{a}"]]
+            beta = np.zeros(d)
+            if keep:
+                sol, *_ = np.linalg.lstsq(sxx[np.ix_(keep, keep)], sxy[keep], rcond=None)
+                beta[keep] = sol
+            out["city"].append(r["city"])
+            out["b0"].append(float(my - beta @ mx))
+            for a, b in zip(CALENDAR_TERMS, beta):
+                out[f"b_{a}"].append(float(b))
+        yield pd.DataFrame(out)
+
+
+def calendar_fit(series: DataFrame) -> DataFrame:
+    """Per city OLS coefficients (b0, b_hour, b_day, b_month) of `y` on the calendar terms."""
+    cal = series.select("city", "ts", "y", *[e.alias(k) for k, e in _calendar().items()])
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("s_y"), F.max("ts").alias("last_ts")]
+    for i, a in enumerate(CALENDAR_TERMS):
+        aggs += [F.sum(a).alias(f"s_{a}"), F.sum(F.col(a) * F.col("y")).alias(f"s_{a}_y"),
+                 F.min(a).alias(f"min_{a}"), F.max(a).alias(f"max_{a}")]
+        aggs += [F.sum(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for b in CALENDAR_TERMS[i:]]
+    moments = cal.groupBy("city").agg(*aggs)
+    coefs = moments.drop("last_ts").mapInPandas(
+        _solve_calendar, "city string, b0 double, b_hour double, b_day double, b_month double")
+    return coefs.join(moments.select("city", "last_ts"), "city")
+
+
+def forecast_calendar(spark: SparkSession, base: str, hours: int = FORECAST_HOURS) -> DataFrame:
+    """Fitted calendar model of each city scored on the `hours` hours after its last series hour."""
+    fit = calendar_fit(city_hourly_aqi(spark, base))
+    grid = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("k")).withColumn(
+        "ts", F.col("last_ts") + F.make_dt_interval(F.lit(0), F.col("k")))
+    cal = _calendar()
+    pred = F.col("b0") + F.col("b_hour") * cal["hour"] + F.col("b_day") * cal["day"] + F.col("b_month") * cal["month"]
+    return grid.select("city", "ts", pred.alias("forecast"))
+
+
 # ----------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ----------------------------------------------------------------------------------------------
