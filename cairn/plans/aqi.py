@@ -392,6 +392,35 @@ def forecast_calendar(spark: SparkSession, base: str, hours: int = FORECAST_HOUR
     return grid.select("city", "ts", pred.alias("forecast"))
 
 
+# ----------------------------------------------------------------------------------------------
+# Seasonal-trend decomposition of each city's hourly mean AQI (daily period), additive:
+# observed = trend + seasonal + residual. The series is aggregated to (city, hour) first, so its
+# length follows the time span, not the data volume; windows are partitioned by city.
+# ----------------------------------------------------------------------------------------------
+
+PERIOD = 24
+
+
+def stl_decompose(spark: SparkSession, base: str, period: int = PERIOD) -> DataFrame:
+    """Trend: centred 2 x `period` moving average over hour positions (defined where the whole
+    window of period + 1 hours is present); seasonal: mean detrended value per hour of the
+    cycle, centred to sum zero; residual: the rest."""
+    s = city_hourly_aqi(spark, base).withColumn("h", (F.unix_seconds("ts") / 3600).cast("long"))
+    half = period // 2
+    w = Window.partitionBy("city").orderBy("h")
+    inner = F.sum("y").over(w.rangeBetween(-(half - 1), half - 1))
+    ends = F.coalesce(F.sum("y").over(w.rangeBetween(-half, -half)), F.lit(0.0)) + F.coalesce(
+        F.sum("y").over(w.rangeBetween(half, half)), F.lit(0.0))
+    full = F.count("y").over(w.rangeBetween(-half, half)) == period + 1
+    t = s.withColumn("trend", F.when(full, (inner + 0.5 * ends) / period)).withColumn("phase", F.pmod("h", F.lit(period)))
+    t = t.persist()
+    season = t.where(F.col("trend").isNotNull()).groupBy("city", "phase").agg(F.avg(F.col("y") - F.col("trend")).alias("s0"))
+    season = season.withColumn("seasonal", F.col("s0") - F.avg("s0").over(Window.partitionBy("city")))
+    j = t.join(season.select("city", "phase", "seasonal"), ["city", "phase"], "left")
+    return j.select("city", "ts", F.col("y").alias("observed"), "trend", "seasonal",
+                    (F.col("y") - F.col("trend") - F.col("seasonal")).alias("resid"))
+
+
 # ----------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ----------------------------------------------------------------------------------------------

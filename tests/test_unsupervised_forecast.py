@@ -49,3 +49,20 @@ def test_kmeans_profile_is_a_fixed_point(spark, small):
     assert sorted(prof["cluster"]) == [0, 1, 2, 3, 4]
     assert prof["size"].sum() == rows
     assert (prof["size"] > 0).all()
+
+
+def test_decomposition_matches_pandas_moving_average(spark, small):
+    got = aqi.stl_decompose(spark, small).toPandas()
+    series = aqi.city_hourly_aqi(spark, small).toPandas()
+    for city, g in series.groupby("city"):
+        g = g.sort_values("ts").set_index("ts")["y"]
+        grid = g.reindex(pd.date_range(g.index.min(), g.index.max(), freq="h"))
+        weights = np.r_[0.5, np.ones(23), 0.5] / 24
+        trend = grid.rolling(25, center=True).apply(lambda v: float(v @ weights), raw=True)
+        mine = got[got["city"] == city].set_index("ts").sort_index()
+        want = trend.reindex(pd.to_datetime(mine.index))
+        np.testing.assert_allclose(mine["trend"].to_numpy(float), want.to_numpy(float), rtol=1e-9, atol=1e-9)
+        seas = mine.groupby(pd.to_datetime(mine.index).hour)["seasonal"].first()
+        assert abs(seas.sum()) < 1e-6
+        ok = mine["trend"].notna()
+        np.testing.assert_allclose((mine["trend"] + mine["seasonal"] + mine["resid"])[ok], mine["observed"][ok], atol=1e-9)
