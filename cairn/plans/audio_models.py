@@ -198,7 +198,7 @@ def tune_grid(spark: SparkSession, base: str, folds: int = 3) -> DataFrame:
     """Mean macro F1 over stratified folds of the train clips per setting; the best setting (ties
     to the first listed) is refitted on all train clips and scored on test."""
     train, test, scaler, classes = prepared(spark, base)
-    train = stratified_folds(train, "clip_id", "y", folds).persist()
+    train = sized(stratified_folds(train, "clip_id", "y", folds))
     k = len(classes)
     rows = []
     for name, kw in GRID:
