@@ -9,7 +9,7 @@ gathered clip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators import spectral
@@ -114,3 +114,62 @@ def midpoint_threshold(spark: SparkSession, base: str) -> DataFrame:
         thr = F.lit((cat + dog) / 2.0)
         pred = F.when((F.col("mfcc1") > thr) == F.lit(dog > cat), F.lit("dog")).otherwise(F.lit("cat"))
     return rows.select("clip_id", "split", "label", "mfcc1", thr.alias("threshold"), pred.alias("prediction"))
+
+
+# ----------------------------------------------------------------------------------------------
+# Onset segments: positive mel-spectral flux, peaks above a local mean, backtracked to the
+# preceding minimum of the envelope; segments run from one onset to the next.
+# ----------------------------------------------------------------------------------------------
+
+ONSET_HOP = 512
+ONSET_DELTA = 0.07
+MIN_SEGMENT_S = 0.2
+
+
+def onset_envelope(spark: SparkSession, base: str) -> DataFrame:
+    """(clip_id, frame_no, env): mean over 128 mel bands of the rise in dB (relative to the
+    clip's loudest bin, floored 80 dB below) from the previous frame, scaled to 0..1 per clip."""
+    fr = spectral.stft_frames(resampled(spark, base), 2048, ONSET_HOP).withColumn("sr", F.lit(COMMON_RATE))
+    lm = spectral.frame_features(fr, "sr", n_mels=N_MELS).select("clip_id", "frame_no", F.col("f.logmel").alias("lm")).persist()
+    top = lm.groupBy("clip_id").agg(F.max(F.array_max("lm")).alias("top"))
+    db = lm.join(top, "clip_id").select(
+        "clip_id", "frame_no", F.transform("lm", lambda v: F.greatest(v - F.col("top"), F.lit(-spectral.TOP_DB))).alias("db"))
+    w = Window.partitionBy("clip_id").orderBy("frame_no")
+    prev = F.lag("db").over(w)
+    rise = F.zip_with("db", prev, lambda a, b: F.greatest(a - b, F.lit(0.0)))
+    flux = F.when(prev.isNull(), F.lit(0.0)).otherwise(
+        F.aggregate(rise, F.lit(0.0), lambda acc, v: acc + v) / F.size("db"))
+    e = db.select("clip_id", "frame_no", flux.alias("flux"))
+    span = Window.partitionBy("clip_id")
+    lo, hi = F.min("flux").over(span), F.max("flux").over(span)
+    return e.select("clip_id", "frame_no",
+                    F.when(hi > lo, (F.col("flux") - lo) / (hi - lo)).otherwise(F.lit(0.0)).alias("env"))
+
+
+def onset_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Per clip, segments between consecutive onsets (the last one to the clip end) lasting at
+    least 0.2 s: (clip_id, seg_no, start_s, end_s, start_sample, end_sample) at the clip's rate.
+
+    A frame is an onset when its envelope is at least the mean of the frames 0.1 s around it plus
+    0.07; each onset moves back to the latest local minimum of the envelope at or before it."""
+    env = onset_envelope(spark, base)
+    w = Window.partitionBy("clip_id").orderBy("frame_no")
+    avg_span = int(0.10 * COMMON_RATE // ONSET_HOP)
+    local_mean = F.avg("env").over(w.rowsBetween(-avg_span, avg_span))
+    is_min = (F.col("env") <= F.lag("env").over(w)) & (F.col("env") < F.lead("env").over(w))
+    e = env.select("clip_id", "frame_no", "env", (F.col("env") >= local_mean + ONSET_DELTA).alias("peak"),
+                   F.coalesce(is_min, F.lit(False)).alias("is_min"))
+    last_min = F.last(F.when(F.col("is_min"), F.col("frame_no")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))
+    onsets = e.select("clip_id", "peak", F.coalesce(last_min, F.lit(0)).alias("onset")).where("peak").select(
+        "clip_id", "onset").distinct()
+    info = files(spark, base).select("clip_id", "sample_rate", (F.col("n_samples") / F.col("sample_rate")).alias("duration"))
+    ws = Window.partitionBy("clip_id").orderBy("onset")
+    t = (F.col("onset") * ONSET_HOP / COMMON_RATE).cast("double")
+    seg = onsets.join(info, "clip_id").select(
+        "clip_id", "sample_rate", t.alias("start_s"), F.coalesce(F.lead(t).over(ws), F.col("duration")).alias("end_s"))
+    seg = seg.where((F.col("end_s") - F.col("start_s")) >= MIN_SEGMENT_S)
+    return seg.select(
+        "clip_id", (F.row_number().over(Window.partitionBy("clip_id").orderBy("start_s")) - 1).cast("int").alias("seg_no"),
+        "start_s", "end_s", F.round(F.col("start_s") * F.col("sample_rate")).cast("long").alias("start_sample"),
+        F.round(F.col("end_s") * F.col("sample_rate")).cast("long").alias("end_sample"))

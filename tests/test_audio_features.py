@@ -85,3 +85,23 @@ def test_feature_shapes(spark, tone_base):
     mel = audio_features.mel_spectrogram(spark, tone_base, n_mels=64, frame=1024, hop=256)
     assert mel.where(F.size("mel_db") != 64).count() == 0
     assert mel.agg(F.max(F.array_max("mel_db"))).first()[0] == 0.0
+
+
+def test_onsets_at_tone_bursts(spark, tmp_path):
+    # Made-up clip: three 0.4 s tone bursts at 0.5 s, 1.5 s and 2.5 s over near silence.
+    sr, n = 16000, 16000 * 3 + 8000
+    rng = np.random.default_rng(3)
+    y = (1e-4 * rng.standard_normal(n)).astype(np.float32)
+    for s0 in (0.5, 1.5, 2.5):
+        a = int(s0 * sr)
+        y[a:a + int(0.4 * sr)] += _tone(sr, int(0.4 * sr))
+    pd.DataFrame([{"clip_id": 7, "path": "clips/train/dog/bursts.wav", "split": "train", "label": "dog",
+                   "sample_rate": sr, "n_samples": n}]).astype({"sample_rate": "int32"}).to_parquet(tmp_path / "audio_files.parquet")
+    pd.DataFrame([{"clip_id": 7, "block_no": b, "samples": y[s:s + 8192].tolist()} for b, s in enumerate(range(0, n, 8192))]
+                 ).astype({"block_no": "int32"}).to_parquet(tmp_path / "audio_blocks.parquet")
+    seg = audio_features.onset_segments(spark, str(tmp_path)).orderBy("seg_no").collect()
+    starts = [r["start_s"] for r in seg]
+    for s0 in (0.5, 1.5, 2.5):
+        assert any(abs(s - s0) <= 0.1 for s in starts)
+    assert all(r["end_s"] - r["start_s"] >= 0.2 for r in seg)
+    assert all(a["end_s"] == b["start_s"] for a, b in zip(seg, seg[1:]))
