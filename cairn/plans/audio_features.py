@@ -173,3 +173,62 @@ def onset_segments(spark: SparkSession, base: str) -> DataFrame:
         "clip_id", (F.row_number().over(Window.partitionBy("clip_id").orderBy("start_s")) - 1).cast("int").alias("seg_no"),
         "start_s", "end_s", F.round(F.col("start_s") * F.col("sample_rate")).cast("long").alias("start_sample"),
         F.round(F.col("end_s") * F.col("sample_rate")).cast("long").alias("end_sample"))
+
+
+# ----------------------------------------------------------------------------------------------
+# Whole job: recordings to a labelled, split segment dataset with features.
+# ----------------------------------------------------------------------------------------------
+
+
+def media_to_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """Onset segments of the annotated recordings, kept when their mean frame RMS is strictly
+    above the recording's 10th percentile, labelled by the first annotation (file order) whose
+    interval holds the segment midpoint, split 80/20 stratified by label, with the mean of 20
+    MFCCs per segment. Written as Parquet by split under the shared folder and read back.
+
+    Frames are assigned to segments by a running window over the union of frame and segment-start
+    rows of each clip (the latest start at or before the frame), so no range join is needed."""
+    from cairn.operators import sampling
+    from cairn.session import job_dir, read_table
+
+    ann = read_table(spark, base, "audio_annotations").dropDuplicates(["clip_id", "ann_pos"])
+    ann = ann.where(F.col("start_time") <= F.col("end_time"))
+    annotated = ann.select("clip_id").distinct()
+    segs = onset_segments(spark, base).join(annotated, "clip_id", "left_semi").persist()
+
+    fr = spectral.stft_frames(resampled(spark, base, clips=annotated), 2048, 512)
+    fr = fr.withColumn("rms", F.sqrt(F.aggregate("mag", F.lit(0.0), lambda a, v: a + v * v) * 2.0) / F.lit(2048.0))
+    feats = spectral.frame_features(fr.withColumn("sr", F.lit(COMMON_RATE)), "sr", n_mels=N_MELS).select(
+        "clip_id", "frame_no", "rms", F.col("f.logmel").alias("logmel"))
+    top = feats.groupBy("clip_id").agg(F.max(F.array_max("logmel")).alias("top"))
+    frames = spectral.cepstra(feats.join(top, "clip_id"), "logmel", "top", 20).select(
+        "clip_id", (F.col("frame_no") * 512.0 / COMMON_RATE).alias("t"), "rms", "mfcc")
+
+    marks = segs.select("clip_id", F.col("start_s").alias("t"), "seg_no", "end_s",
+                        F.lit(None).cast("double").alias("rms"), F.lit(None).cast("array<double>").alias("mfcc"))
+    both = frames.select("clip_id", "t", F.lit(None).cast("int").alias("seg_no"), F.lit(None).cast("double").alias("end_s"),
+                         "rms", "mfcc").unionByName(marks)
+    w = Window.partitionBy("clip_id").orderBy("t", F.col("seg_no").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    owned = both.select("clip_id", "t", "rms", "mfcc", F.last("seg_no", ignorenulls=True).over(w).alias("seg"),
+                        F.last("end_s", ignorenulls=True).over(w).alias("seg_end"))
+    owned = owned.where(F.col("rms").isNotNull() & F.col("seg").isNotNull() & (F.col("t") < F.col("seg_end")))
+    key = (F.col("clip_id") * 100_000 + F.col("seg")).alias("segment_key")
+    # Materialised once: loudness, percentiles, MFCC means and the split all read it.
+    per = owned.select("clip_id", F.col("seg").alias("seg_no"), key, "rms", "mfcc").persist()
+    loud = per.groupBy("clip_id", "seg_no").agg(F.avg("rms").alias("rms_mean"))
+    p10 = loud.groupBy("clip_id").agg(F.percentile("rms_mean", 0.1).alias("p10"))
+    kept = loud.join(p10, "clip_id").where(F.col("rms_mean") > F.col("p10")).drop("p10")
+    mf = spectral.array_mean_std(per, "segment_key", "mfcc").select("segment_key", F.col("mean").alias("mfcc_mean"))
+
+    seg = segs.join(kept, ["clip_id", "seg_no"]).withColumn("mid", (F.col("start_s") + F.col("end_s")) / 2)
+    keyed = ann.select("clip_id", "ann_pos", "start_time", "end_time", "label",
+                       F.explode(F.sequence(F.floor("start_time").cast("long"), F.floor("end_time").cast("long"))).alias("sec"))
+    j = seg.withColumn("sec", F.floor("mid").cast("long")).join(keyed, ["clip_id", "sec"], "inner").where(
+        (F.col("start_time") <= F.col("mid")) & (F.col("mid") <= F.col("end_time")) & F.col("label").isNotNull())
+    lab = j.groupBy("clip_id", "seg_no").agg(F.min_by("label", "ann_pos").alias("label"))
+    rows = seg.join(lab, ["clip_id", "seg_no"]).withColumn("segment_key", F.col("clip_id") * 100_000 + F.col("seg_no")).persist()
+    split = sampling.split_stratified(rows, "segment_key", "label", 0.2)
+    out = split.join(mf, "segment_key").select("clip_id", "seg_no", "start_s", "end_s", "label", "split", "rms_mean", "mfcc_mean")
+    path = job_dir(spark, "audio_segment_dataset", fresh=True)
+    out.write.mode("overwrite").partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select("clip_id", "seg_no", "start_s", "end_s", "label", "split", "rms_mean", "mfcc_mean")
