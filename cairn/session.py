@@ -8,10 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cairn") -> SparkSession:
-    """A session with the settings every job here assumes: UTC, ANSI, AQE, Arrow, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cairn", checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings every job here assumes: UTC, ANSI, AQE, Arrow, no web UI.
+
+    `checkpoint_dir` is the folder that all executors share; a running session cannot change it.
+    """
+    builder = SparkSession.builder.config("spark.checkpoint.dir", checkpoint_dir) if checkpoint_dir else SparkSession.builder
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")

@@ -11,13 +11,9 @@ from cairn.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[*]", shuffle_partitions=8, app="cairn-tests")
+    # Tests run on one machine; the shared folder is a fresh temporary one.
+    s = build_session("local[*]", shuffle_partitions=8, app="cairn-tests", checkpoint_dir=tempfile.mkdtemp(prefix="cairn-tests-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine; the shared folder is a fresh temporary one.
-        path = tempfile.mkdtemp(prefix="cairn-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
     yield s
     s.stop()
 
