@@ -65,10 +65,6 @@ def _sets(batches):
                 [ids.slice(row, len(sizes)), pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(found.view(np.int64)))], ["id", "shingles"])
 
 
-def _similar_size(a: str, b: str):
-    return (F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT)
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
@@ -101,13 +97,15 @@ def _rare_shingle_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
     often = words.groupBy("s").agg(F.count("*").alias("c"))
     counted = words.withColumn("k", F.struct("s")).join(often.select(F.struct("s").alias("k"), "c"), "k")
     ordered = counted.groupBy("id", "comp", "n").agg(F.array_sort(F.collect_list(F.struct("c", "s"))).alias("order"))
-    first = (ordered.withColumn("w", F.explode(F.expr(f"slice(order, 1, n - cast(ceil(n * {PERCENT} / 100) as int) + 1)")))
-             .where("w.c > 1").select("id", "comp", "n", F.col("w.s").alias("s")))
+    first = (ordered.select("id", "comp", "n", F.posexplode(F.expr(f"slice(order, 1, n - cast(ceil(n * {PERCENT} / 100) as int) + 1)")).alias("at", "w"))
+             .where("w.c > 1").select("id", "comp", "n", "at", F.col("w.s").alias("s")))
     first = saved(first, "rare-shingles")
     # The largest component of a shingle is met by the others only, so its members are not paired among themselves.
     largest = first.groupBy("s", "comp").count().groupBy("s").agg(F.max_by("comp", F.struct("count", "comp")).alias("main"), F.count("*").alias("comps")).where("comps > 1")
-    minor = first.join(largest, "s").where("comp != main").select("s", F.col("id").alias("i"), F.col("comp").alias("ci"), F.col("n").alias("ni"))
-    return (minor.join(first, "s").where((F.col("ci") != F.col("comp")) & _similar_size("ni", "n"))
+    minor = first.join(largest, "s").where("comp != main").select("s", F.col("id").alias("i"), F.col("comp").alias("ci"), F.col("n").alias("ni"), F.col("at").alias("ai"))
+    # Sets of these two sizes need so many shingles in common; what precedes the first common one may not use up the rest.
+    need = F.ceil((F.col("n") + F.col("ni")) * PERCENT / (100 + PERCENT))
+    return (minor.join(first, "s").where((F.col("ci") != F.col("comp")) & (F.col("at") <= F.col("n") - need) & (F.col("ai") <= F.col("ni") - need))
             .select(F.least("i", "id").alias("a"), F.greatest("i", "id").alias("b")).distinct())
 
 
