@@ -122,7 +122,7 @@ def save_linear(store: ArtifactStore, name: str, scaler, model, train=None, test
 
 def linear_fit_eval(spark: SparkSession, base: str) -> DataFrame:
     train, test, scaler, model = fit_linear_job(spark, base)
-    save_linear(ArtifactStore.for_session(spark), "aqi_linear", scaler, model, train, test)
+    save_linear(ArtifactStore.for_session(spark, base), "aqi_linear", scaler, model, train, test)
     pred = model.transform(test)
     m = metrics.regression_metrics(pred, "aqi", "prediction", digits=3)
     n_train = train.count()
@@ -133,7 +133,7 @@ def model_compare(spark: SparkSession, base: str) -> DataFrame:
     """Linear, boosted trees, forest and a 64-32 ReLU network on the same split and scaling."""
     train, test, scaler, lin = fit_linear_job(spark, base)
     train = train.persist()
-    store = ArtifactStore.for_session(spark)
+    store = ArtifactStore.for_session(spark, base)
     out = []
     preds = {"linear": lin.transform(test)}
     gbt = models.regressor("gbt", "aqi", maxDepth=5, stepSize=0.1, maxIter=60).fit(train)
@@ -171,7 +171,7 @@ def tune_random(spark: SparkSession, base: str, n_iter: int = 4, seed: int = 42)
     best = min(scores, key=lambda t: (t[1], t[0][0], t[0][1]))
     bd, br = best[0]
     model = GBTRegressor(featuresCol="features", labelCol="aqi", seed=seed, maxIter=20, maxDepth=bd, stepSize=br).fit(train)
-    ArtifactStore.for_session(spark).save("aqi_gbt_tuned", models={"gbt": model}, params={"scaler": scaler, "depth": bd, "rate": br})
+    ArtifactStore.for_session(spark, base).save("aqi_gbt_tuned", models={"gbt": model}, params={"scaler": scaler, "depth": bd, "rate": br})
     tm = metrics.regression_metrics(model.transform(test), "aqi", "prediction").first()
     rows = [
         (d, r, float(s), (d, r) == (bd, br), float(tm["rmse"]) if (d, r) == (bd, br) else None,
@@ -183,7 +183,7 @@ def tune_random(spark: SparkSession, base: str, n_iter: int = 4, seed: int = 42)
 
 def batch_score(spark: SparkSession, base: str) -> DataFrame:
     """Score complete current readings with the latest saved linear model; writes a score table."""
-    store = ArtifactStore.for_session(spark)
+    store = ArtifactStore.for_session(spark, base)
     if store.latest("aqi_linear") is None:
         train, test, scaler, model = fit_linear_job(spark, base)
         save_linear(store, "aqi_linear", scaler, model, train, test)
@@ -402,23 +402,34 @@ PERIOD = 24
 
 
 def stl_decompose(spark: SparkSession, base: str, period: int = PERIOD) -> DataFrame:
-    """Trend: centred 2 x `period` moving average over hour positions (defined where the whole
-    window of period + 1 hours is present); seasonal: mean detrended value per hour of the
-    cycle, centred to sum zero; residual: the rest."""
-    s = city_hourly_aqi(spark, base).withColumn("h", (F.unix_seconds("ts") / 3600).cast("long"))
+    """Trend, daily season and residual of every observed hour of each city."""
+    return decompose(city_hourly_aqi(spark, base), period)
+
+
+def decompose(series: DataFrame, period: int = PERIOD) -> DataFrame:
+    """Additive decomposition of the hourly series (city, ts, y).
+
+    Missing hours are interpolated first, so gaps leave the trend defined. Trend: centred 2 x `period` moving average;
+    the first and last half period take the nearest trend value, and a series shorter than that its mean. Seasonal: mean
+    detrended value of the observed hours of the cycle, centred to sum zero; residual: the rest.
+    """
+    s = series.withColumn("h", F.floor(F.unix_seconds("ts") / 3600))
+    hours = s.groupBy("city").agg(F.explode(F.sequence(F.min("h"), F.max("h"))).alias("h"))
+    order = Window.partitionBy("city").orderBy("h")
+    before, after = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
+    seen = F.when(F.col("y").isNotNull(), F.struct("h", "y"))
+    g = hours.join(s, ["city", "h"], "left").withColumns({"a": F.last(seen, True).over(before), "b": F.first(seen, True).over(after)})
+    part = (F.col("h") - F.col("a.h")) / F.greatest(F.col("b.h") - F.col("a.h"), F.lit(1))
+    g = g.withColumn("f", F.col("a.y") + part * (F.col("b.y") - F.col("a.y")))
     half = period // 2
-    w = Window.partitionBy("city").orderBy("h")
-    inner = F.sum("y").over(w.rangeBetween(-(half - 1), half - 1))
-    ends = F.coalesce(F.sum("y").over(w.rangeBetween(-half, -half)), F.lit(0.0)) + F.coalesce(
-        F.sum("y").over(w.rangeBetween(half, half)), F.lit(0.0))
-    full = F.count("y").over(w.rangeBetween(-half, half)) == period + 1
-    t = s.withColumn("trend", F.when(full, (inner + 0.5 * ends) / period)).withColumn("phase", F.pmod("h", F.lit(period)))
-    t = t.persist()
-    season = t.where(F.col("trend").isNotNull()).groupBy("city", "phase").agg(F.avg(F.col("y") - F.col("trend")).alias("s0"))
-    season = season.withColumn("seasonal", F.col("s0") - F.avg("s0").over(Window.partitionBy("city")))
-    j = t.join(season.select("city", "phase", "seasonal"), ["city", "phase"], "left")
-    return j.select("city", "ts", F.col("y").alias("observed"), "trend", "seasonal",
-                    (F.col("y") - F.col("trend") - F.col("seasonal")).alias("resid"))
+    inner, wide = order.rowsBetween(-(half - 1), half - 1), order.rowsBetween(-half, half)
+    g = g.withColumn("m", F.when(F.count("f").over(wide) == period + 1, (F.sum("f").over(inner) + F.sum("f").over(wide)) / (2 * period)))
+    trend = F.coalesce("m", F.first("m", True).over(after), F.last("m", True).over(before), F.avg("f").over(Window.partitionBy("city")))
+    t = g.withColumn("trend", trend).where("y is not null").withColumn("phase", F.pmod("h", F.lit(period)))
+    season = t.groupBy("city", "phase").agg(F.avg(F.col("y") - F.col("trend")).alias("s0"))
+    season = season.select("city", "phase", (F.col("s0") - F.avg("s0").over(Window.partitionBy("city"))).alias("seasonal"))
+    return t.join(season, ["city", "phase"]).select(
+        "city", "ts", F.col("y").alias("observed"), "trend", "seasonal", (F.col("y") - F.col("trend") - F.col("seasonal")).alias("resid"))
 
 
 # ----------------------------------------------------------------------------------------------

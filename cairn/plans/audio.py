@@ -27,10 +27,11 @@ def files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def blocks(spark: SparkSession, base: str) -> DataFrame:
-    """Blocks with their first sample index (repeated deliveries of a block collapsed)."""
-    b = read_table(spark, base, "audio_blocks").dropDuplicates(["clip_id", "block_no"])
+    """Blocks with their first sample index. Only block sizes are ordered, not the samples."""
+    b = read_table(spark, base, "audio_blocks")
     w = Window.partitionBy("clip_id").orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
-    return b.withColumn("start", F.coalesce(F.sum(F.size("samples")).over(w), F.lit(0)).cast("long"))
+    starts = b.select("clip_id", "block_no", F.coalesce(F.sum(F.size("samples")).over(w), F.lit(0)).cast("long").alias("start"))
+    return b.join(starts, ["clip_id", "block_no"])
 
 
 def corpus_index(spark: SparkSession, base: str) -> DataFrame:

@@ -141,9 +141,9 @@ MODELS = {
 }
 
 
-def save_forest(store: ArtifactStore, forest, scaler: dict, classes: list[str], version: int | None = None, **extra) -> int:
+def save_forest(store: ArtifactStore, forest, scaler: dict, classes: list[str], name: str = ARTIFACT, **extra) -> int:
     params = {"scaler": {k: list(v) for k, v in scaler.items()}, "classes": classes, "features": SPECTRAL_NAMES, **extra}
-    return store.save(ARTIFACT, models={"forest": forest}, params=params, version=version)
+    return store.save(name, models={"forest": forest}, params=params)
 
 
 def cat_dog_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -156,7 +156,7 @@ def cat_dog_classifier(spark: SparkSession, base: str) -> DataFrame:
     for name, kw in MODELS.items():
         if name == "forest":
             forest = _estimator("forest", k, n_train, **kw).fit(train)
-            save_forest(ArtifactStore.for_session(spark), forest, scaler, classes)
+            save_forest(ArtifactStore.for_session(spark, base), forest, scaler, classes)
             pred = forest.transform(test).select("clip_id", "y", "prediction")
         else:
             pred = fit_predict(name, train, test, k, n_train, **kw)
@@ -222,7 +222,7 @@ def tune_grid(spark: SparkSession, base: str, folds: int = 3) -> DataFrame:
 
 def load_frozen(spark: SparkSession, base: str):
     """(forest, scaler, classes) of the latest saved audio classifier, fitting one if none exists."""
-    store = ArtifactStore.for_session(spark)
+    store = ArtifactStore.for_session(spark, base)
     if store.latest(ARTIFACT) is None:
         train, _, scaler, classes = prepared(spark, base)
         forest = _estimator("forest", len(classes), train.count(), **MODELS["forest"]).fit(train)
@@ -253,7 +253,7 @@ def retrain_clips(spark: SparkSession, base: str) -> DataFrame:
     test = ready(rows.where((F.col("split") == "test") & known))
     n_train = train.count()
     forest = _estimator("forest", len(classes), n_train, **MODELS["forest"]).fit(train)
-    save_forest(ArtifactStore.for_session(spark), forest, scaler, classes, retrained_on=n_train)
+    save_forest(ArtifactStore.for_session(spark, base), forest, scaler, classes, name=f"{ARTIFACT}_retrained", retrained_on=n_train)
     pred = forest.transform(test).select("y", "prediction")
     m = metrics.classification_metrics(pred, "y", "prediction")
     return m.select(F.lit(n_rejected).cast("long").alias("n_rejected"), F.lit(n_train).cast("long").alias("n_train"),

@@ -60,8 +60,8 @@ def anomaly_flag(spark: SparkSession, base: str) -> DataFrame:
 
 def centroids(spark: SparkSession, base: str) -> DataFrame:
     c = geo.polygon_centroids(parcels(spark, base), "parcel_id", "rings")
-    w = Window.partitionBy(F.lit(1))
-    return c.select("parcel_id", "area", "cx", "cy", F.avg("cx").over(w).alias("mean_cx"), F.avg("cy").over(w).alias("mean_cy"))
+    mean = lambda name: c.select(F.avg(name)).scalar().alias(f"mean_{name}")
+    return c.select("parcel_id", "area", "cx", "cy", mean("cx"), mean("cy"))
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
@@ -180,7 +180,7 @@ def _fit_quality(spark: SparkSession, base: str):
 
 def quality_classifier(spark: SparkSession, base: str) -> DataFrame:
     rows, scaler, lr, n_train = _fit_quality(spark, base)
-    store = ArtifactStore.for_session(spark)
+    store = ArtifactStore.for_session(spark, base)
     store.save("parcel_quality", models={"logistic": lr}, params={"scaler": scaler, "features": STAND, "classes": CLASSES})
     test = rows.where(F.col("split") == "test")
     pred = lr.transform(test).withColumn("pred", (F.col("prediction") + 1).cast("int"))
@@ -190,7 +190,7 @@ def quality_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _load_quality(spark: SparkSession, base: str):
-    store = ArtifactStore.for_session(spark)
+    store = ArtifactStore.for_session(spark, base)
     if store.latest("parcel_quality") is None:
         _, scaler, lr, _ = _fit_quality(spark, base)
         store.save("parcel_quality", models={"logistic": lr}, params={"scaler": scaler, "features": STAND, "classes": CLASSES})

@@ -21,8 +21,8 @@ EPS = 1e-6
 
 
 def bands(spark: SparkSession, base: str) -> DataFrame:
-    """Band rows with repeated deliveries of a (tile, band) collapsed."""
-    return read_table(spark, base, "raster_bands").dropDuplicates(["tile_id", "band"])
+    """Band rows, one for each tile and band."""
+    return read_table(spark, base, "raster_bands")
 
 
 def wide(spark: SparkSession, base: str) -> DataFrame:
@@ -150,7 +150,7 @@ def channel_stats_table(spark: SparkSession, base: str) -> DataFrame:
 def channel_stats(spark: SparkSession, base: str) -> DataFrame:
     st = channel_stats_table(spark, base)
     rows = st.orderBy("channel_no").collect()
-    ArtifactStore.for_session(spark).save(
+    ArtifactStore.for_session(spark, base).save(
         "raster_channel_stats", params={r["channel"]: [r["mean"], r["std"]] for r in rows}, tables={"stats": st})
     return st
 

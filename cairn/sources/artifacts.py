@@ -1,18 +1,20 @@
 """Versioned artifact store: models, scalers, label tables, statistics and datasets.
 
-Layout: `<root>/<name>/v000001/...` plus a `LATEST` pointer file. A save writes a complete new
-version folder and only then moves the pointer, so readers never see a half-written version and
+Layout: `<root>/<name>/v000001/...`. A save writes a whole new version folder and marks it complete last;
+the latest version is the highest complete one, so readers never see a half-written one and
 an existing version is never overwritten.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.session import job_dir, local_path
+from cairn.session import job_dir
+from cairn.sources import shared_files
 
 
 class ArtifactStore:
@@ -20,24 +22,19 @@ class ArtifactStore:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_session(cls, spark: SparkSession, name: str = "artifacts") -> "ArtifactStore":
-        return cls(job_dir(spark, name))
+    def for_session(cls, spark: SparkSession, base: str) -> "ArtifactStore":
+        """The store of what was fitted on the tables under `base`; other folders have their own."""
+        return cls(job_dir(spark, f"artifacts/{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:16]}"))
 
     def _dir(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def versions(self, name: str) -> list[int]:
-        d = local_path(self._dir(name))
-        if not os.path.isdir(d):
-            return []
-        return sorted(int(x[1:]) for x in os.listdir(d) if x.startswith("v") and x[1:].isdigit())
+        return sorted(int(x[1:]) for x in shared_files.names(self._dir(name)) if x.startswith("v") and x[1:].isdigit())
 
     def latest(self, name: str) -> int | None:
-        p = local_path(os.path.join(self._dir(name), "LATEST"))
-        if os.path.exists(p):
-            with open(p) as f:
-                return int(f.read().strip())
-        return None
+        complete = [v for v in self.versions(name) if shared_files.exists(os.path.join(self._dir(name), f"v{v:06d}", "_COMPLETE"))]
+        return max(complete, default=None)
 
     def path(self, name: str, version: int | None = None) -> str:
         v = self.latest(name) if version is None else version
@@ -54,28 +51,18 @@ class ArtifactStore:
         existing = self.versions(name)
         v = version if version is not None else (max(existing) + 1 if existing else 1)
         target = os.path.join(self._dir(name), f"v{v:06d}")
-        if v in existing and os.path.exists(local_path(os.path.join(target, "_COMPLETE"))):
+        if v in existing and shared_files.exists(os.path.join(target, "_COMPLETE")):
             return v
         for key, model in (models or {}).items():
             model.write().overwrite().save(os.path.join(target, "models", key))
         for key, df in (tables or {}).items():
             df.write.mode("overwrite").parquet(os.path.join(target, "tables", key))
-        lt = local_path(target)
-        os.makedirs(lt, exist_ok=True)
-        with open(os.path.join(lt, "params.json"), "w") as f:
-            json.dump(params or {}, f, sort_keys=True)
-        with open(os.path.join(lt, "_COMPLETE"), "w") as f:
-            f.write("ok")
-        pointer = local_path(os.path.join(self._dir(name), "LATEST"))
-        tmp = pointer + ".tmp"
-        with open(tmp, "w") as f:
-            f.write(str(max(v, self.latest(name) or 0)))
-        os.replace(tmp, pointer)
+        shared_files.write_text(os.path.join(target, "params.json"), json.dumps(params or {}, sort_keys=True))
+        shared_files.write_text(os.path.join(target, "_COMPLETE"), "ok")
         return v
 
     def load_params(self, name: str, version: int | None = None) -> dict:
-        with open(os.path.join(local_path(self.path(name, version)), "params.json")) as f:
-            return json.load(f)
+        return json.loads(shared_files.read_text(os.path.join(self.path(name, version), "params.json")))
 
     def load_model(self, name: str, key: str, loader, version: int | None = None):
         return loader.load(os.path.join(self.path(name, version), "models", key))

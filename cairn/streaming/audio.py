@@ -9,13 +9,14 @@ clips already scored, so replays and restarts leave each clip once.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.plans import audio_models
 from cairn.plans.audio import files
-from cairn.session import job_dir, local_path
+from cairn.session import job_dir
+from cairn.sources import shared_files
+from cairn.streaming.uploads import without_scored
 
 
 def clip_stream(spark: SparkSession, base: str, file_glob: str = "audio_files*.parquet") -> DataFrame:
@@ -29,9 +30,7 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
     scored_dir = f"{root}/scores"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clips = batch.select("clip_id").distinct()
-        if os.path.exists(local_path(scored_dir)):
-            clips = clips.join(spark.read.parquet(scored_dir).select("clip_id"), "clip_id", "left_anti")
+        clips = without_scored(batch.select("clip_id").distinct(), scored_dir, batch_id, "clip_id")
         rows = audio_models.clip_table(spark, base, clips)
         out = audio_models.score_frozen(rows, forest, scaler, classes)
         out.write.mode("overwrite").parquet(f"{scored_dir}/batch={batch_id}")
@@ -39,6 +38,6 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
     q = (clip_stream(spark, base).writeStream.foreachBatch(handle)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    if not os.path.exists(local_path(scored_dir)):
+    if not shared_files.exists(scored_dir):
         return spark.createDataFrame([], "clip_id bigint, prediction string, confidence double")
     return spark.read.parquet(scored_dir).dropDuplicates(["clip_id"]).select("clip_id", "prediction", "confidence")

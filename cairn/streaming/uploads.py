@@ -9,7 +9,6 @@ rewrites the same folder instead of adding rows.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from cairn.functions.core import MEASURES
 from cairn.operators import prep
 from cairn.plans import aqi, uploads
+from cairn.sources import shared_files
 from cairn.sources.artifacts import ArtifactStore
-from cairn.session import job_dir, local_path
+from cairn.session import job_dir
 
 
 def _stream_dir(spark: SparkSession, name: str, source: str) -> str:
@@ -30,11 +30,19 @@ def upload_stream(spark: SparkSession, landing: str, file_glob: str = "retrain_u
             .option("maxFilesPerTrigger", 16).parquet(landing))
 
 
+def without_scored(rows: DataFrame, scored_dir: str, batch_id: int, key: str) -> DataFrame:
+    """Rows whose key no other micro-batch has scored. This one's own folder does not count, since a replay writes it anew."""
+    others = [f"{scored_dir}/{x}" for x in shared_files.names(scored_dir) if x.startswith("batch=") and x != f"batch={batch_id}"]
+    if not others:
+        return rows
+    return rows.join(rows.sparkSession.read.parquet(*others).select(key), key, "left_anti")
+
+
 def stream_score(spark: SparkSession, base: str) -> DataFrame:
     """Score accepted uploads as their files land, with the frozen linear model; rejected rows
     go to a quarantine folder. Each upload id is scored once across batches and restarts."""
     root = _stream_dir(spark, "upload_stream_score", base)
-    store = ArtifactStore.for_session(spark)
+    store = ArtifactStore.for_session(spark, base)
     if store.latest("aqi_linear") is None:
         train, test, scaler, model = aqi.fit_linear_job(spark, base)
         aqi.save_linear(store, "aqi_linear", scaler, model, train, test)
@@ -47,9 +55,7 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         v = uploads.validate(batch)
         scored_dir = f"{root}/scores"
-        new = v.where("accepted")
-        if os.path.exists(local_path(scored_dir)):
-            new = new.join(spark.read.parquet(scored_dir).select("upload_id"), "upload_id", "left_anti")
+        new = without_scored(v.where("accepted"), scored_dir, batch_id, "upload_id")
         out = prep.scale_with(new, scaler, "_s").select("upload_id", "aqi", pred.alias("aqi_pred"))
         out.write.mode("overwrite").parquet(f"{scored_dir}/batch={batch_id}")
         v.where(~F.col("accepted")).select("upload_id", "batch_id", "received_at", "reason").write.mode(
@@ -65,29 +71,26 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
 
 def retrain_batches(spark: SparkSession, base: str) -> DataFrame:
     """Each accepted upload batch extends the training set; the linear model is refitted and
-    scored on the frozen test set, one artifact version per batch. Refits use cumulative
-    least-squares sums, so each version costs one small solve rather than a rescan."""
+    scored on the frozen test set, one version per batch.
+
+    The stream only collects accepted rows. Versions come from all of them, in the order in which the batches were
+    received, so they do not depend on how files fell into micro-batches. Refits use cumulative
+    least-squares sums, one small solve for each version. A batch whose training set is unchanged keeps its saved model.
+    """
     root = _stream_dir(spark, "aqi_retrain_batches", base)
     store = ArtifactStore(f"{root}/artifacts")
-    metrics_dir = f"{root}/metrics"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = uploads.validate(batch).where("accepted")
-        done = set()
-        start = 1
-        if os.path.exists(local_path(metrics_dir)):
-            prev = spark.read.parquet(metrics_dir).collect()
-            done = {r["batch_id"] for r in prev}
-            start = 1 + max((r["version"] for r in prev), default=0)
-        versions, test, scaler = uploads.versions_table(spark, base, accepted, done, start)
-        for bid, ver, n_train, beta in versions:
-            store.save("aqi_linear_retrained", version=ver,
-                       params={"scaler": scaler, "features": MEASURES, "intercept": beta[0], "coefficients": beta[1:],
-                               "batch_id": bid, "n_train": n_train})
-        uploads.score_versions(spark, test, versions).write.mode("overwrite").parquet(f"{metrics_dir}/batch={batch_id}")
+        uploads.validate(batch).where("accepted").write.mode("overwrite").parquet(f"{root}/accepted/part={batch_id}")
 
     q = (upload_stream(spark, base).writeStream.foreachBatch(handle)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    m = spark.read.parquet(metrics_dir).drop("batch")
-    return m.dropDuplicates(["batch_id"]).select("batch_id", "version", "n_train", "mae", "rmse", "r2")
+    versions, test, scaler = uploads.versions_table(spark, base, spark.read.parquet(f"{root}/accepted").drop("part"))
+    for bid, ver, n_train, beta in versions:
+        name = f"aqi_linear_retrained/{bid}"
+        if store.latest(name) is None or store.load_params(name)["n_train"] != n_train:
+            store.save(name, params={"scaler": scaler, "features": MEASURES, "intercept": beta[0], "coefficients": beta[1:],
+                                     "batch_id": bid, "version": ver, "n_train": n_train})
+    uploads.score_versions(spark, test, versions).write.mode("overwrite").parquet(f"{root}/metrics")
+    return spark.read.parquet(f"{root}/metrics").select("batch_id", "version", "n_train", "mae", "rmse", "r2")

@@ -1,5 +1,8 @@
 """k-means profile, principal components and the calendar forecast against brute-force numpy."""
 
+import datetime as dt
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -51,18 +54,18 @@ def test_kmeans_profile_is_a_fixed_point(spark, small):
     assert (prof["size"] > 0).all()
 
 
-def test_decomposition_matches_pandas_moving_average(spark, small):
-    got = aqi.stl_decompose(spark, small).toPandas()
-    series = aqi.city_hourly_aqi(spark, small).toPandas()
-    for city, g in series.groupby("city"):
-        g = g.sort_values("ts").set_index("ts")["y"]
-        grid = g.reindex(pd.date_range(g.index.min(), g.index.max(), freq="h"))
-        weights = np.r_[0.5, np.ones(23), 0.5] / 24
-        trend = grid.rolling(25, center=True).apply(lambda v: float(v @ weights), raw=True)
-        mine = got[got["city"] == city].set_index("ts").sort_index()
-        want = trend.reindex(pd.to_datetime(mine.index))
-        np.testing.assert_allclose(mine["trend"].to_numpy(float), want.to_numpy(float), rtol=1e-9, atol=1e-9)
-        seas = mine.groupby(pd.to_datetime(mine.index).hour)["seasonal"].first()
-        assert abs(seas.sum()) < 1e-6
-        ok = mine["trend"].notna()
-        np.testing.assert_allclose((mine["trend"] + mine["seasonal"] + mine["resid"])[ok], mine["observed"][ok], atol=1e-9)
+def test_decomposition_recovers_planted_trend_and_cycle(spark):
+    # Made-up series with a third of the hours missing.
+    start, rows = dt.datetime(2024, 1, 1), []
+    for h in range(24 * 40):
+        if h % 7 not in (2, 5):
+            rows.append(("A", start + dt.timedelta(hours=h), 50 + 0.05 * h + 10 * math.sin(2 * math.pi * h / 24)))
+    rows += [("B", start, 3.0), ("B", start + dt.timedelta(hours=5), 5.0)]
+    got = aqi.decompose(spark.createDataFrame(rows, "city string, ts timestamp, y double")).collect()
+    assert len(got) == len(rows) and all(r["trend"] is not None and r["seasonal"] is not None for r in got)
+    for r in got:
+        assert abs(r["trend"] + r["seasonal"] + r["resid"] - r["observed"]) < 1e-9
+        if r["city"] == "A":
+            h = (r["ts"] - start).total_seconds() / 3600
+            assert abs(r["trend"] - 50 - 0.05 * h) < 1.5
+            assert abs(r["seasonal"] - 10 * math.sin(2 * math.pi * h / 24)) < 1.5
\ No newline at end of file
