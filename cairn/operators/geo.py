@@ -87,13 +87,12 @@ TAGS = ["highway", "building", "amenity", "leisure", "natural", "landuse", "shop
 def spatial_context(centers: DataFrame, features: DataFrame, half_side_m: float = 500.0) -> DataFrame:
     """Features with any tag whose point lies in the box of +-half_side_m round each centre.
 
-    Both sides are keyed by grid cells one box wide (in degrees of latitude, and of longitude at
-    the centre's latitude bound), so the join is an equi-join on cells: each centre probes the
-    3 x 3 cells round its own and the exact box test runs on those candidates only.
+    Both sides are keyed by grid cells, so the join is an equi-join: each centre probes all cells
+    that its box touches, and the exact box test runs on those candidates only.
     """
     dlat = half_side_m / DEG_M
     tagged = features.where(F.greatest(*[F.col(t).isNotNull() for t in TAGS]))
-    # Longitude cells sized for the widest box of the data's latitudes (|lat| < 85).
+    # Wide enough that boxes up to 85 degrees of latitude touch three cells at most.
     cell_lat = dlat
     cell_lon = half_side_m / (DEG_M * math.cos(math.radians(85.0)))
     f = tagged.select(
@@ -102,15 +101,11 @@ def spatial_context(centers: DataFrame, features: DataFrame, half_side_m: float
         F.floor(F.col("longitude") / cell_lon).cast("long").alias("cx"),
     )
     c = centers.select("track_id", "center_lat", "center_lon")
-    probe = c.select(
-        "track_id", "center_lat", "center_lon",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])).alias("d"),
-    ).select(
-        "track_id", "center_lat", "center_lon",
-        (F.floor(F.col("center_lat") / cell_lat) + F.col("d.di")).cast("long").alias("cy"),
-        (F.floor(F.col("center_lon") / cell_lon) + F.col("d.dj")).cast("long").alias("cx"),
-    )
-    dlon = F.lit(half_side_m) / (F.lit(DEG_M) * F.cos(F.radians("center_lat")))
+    # Near the poles a box spans many degrees of longitude, at most all of them.
+    dlon = F.least(F.lit(half_side_m) / (F.lit(DEG_M) * F.greatest(F.cos(F.radians("center_lat")), F.lit(1e-9))), F.lit(360.0))
+    cells = lambda at, half, size: F.explode(F.sequence(F.floor((at - half) / size).cast("long"), F.floor((at + half) / size).cast("long")))
+    probe = c.where("center_lat is not null and center_lon is not null").select("*", cells(F.col("center_lat"), F.lit(dlat), cell_lat).alias("cy"))
+    probe = probe.select("*", cells(F.col("center_lon"), dlon, cell_lon).alias("cx"))
     near = probe.join(f, ["cy", "cx"]).where(
         (F.abs(F.col("latitude") - F.col("center_lat")) <= F.lit(dlat)) & (F.abs(F.col("longitude") - F.col("center_lon")) <= dlon)
     )

@@ -168,3 +168,14 @@ def test_weighted_resample_balances(spark):
     d = sampling.weighted_resample(df, "id", "c", 4000)
     share = d.where("c = 1").count() / 4000
     assert abs(share - 0.5) < 4 * math.sqrt(0.25 / 4000) and d.count() == 4000
+
+
+def test_spatial_context_near_the_pole(spark):
+    centers = spark.createDataFrame([("a", 89.0, 10.0), ("b", 50.0, 10.0), ("c", None, None)], "track_id string, center_lat double, center_lon double")
+    rows = [(1, 89.0, 10.25, "cafe"), (2, 89.0, 10.27, "bank"), (3, 50.0, 10.25, "cafe"), (4, 50.004, 10.006, "bench")]
+    features = spark.createDataFrame(rows, "feature_id long, latitude double, longitude double, amenity string")
+    for tag in geo.TAGS:
+        if tag != "amenity":
+            features = features.withColumn(tag, F.lit(None).cast("string"))
+    got = {r["track_id"]: r["amenities"] for r in geo.spatial_context(centers, features).collect()}
+    assert got == {"a": ["cafe"], "b": ["bench"], "c": []}
