@@ -208,9 +208,7 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], label:
                  out: str = "prediction") -> DataFrame:
     """Majority label of the k nearest train rows (Euclidean), ties to the lower label.
 
-    Exact: every test row is compared with every train row, the pairs reduced to a top-k per
-    test row immediately. Meant for a bounded train side (it is broadcast); see
-    `cairn.operators.neighbors` for the blocked join used on large sides.
+    Exact, by the blocked join of `cairn.operators.neighbors`.
     """
     from cairn.operators.neighbors import knn_join
 

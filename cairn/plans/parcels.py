@@ -270,13 +270,12 @@ def smote_balance(spark: SparkSession, base: str, k: int = 5, seed: int = 42) ->
         ).alias("features"),
     )
     orig = train.select(F.col("parcel_id").alias("origin_id"), "kf2", F.lit(False).alias("synthetic"),
-                        F.array(*[F.col(c) for c in Z]).alias("features"), F.col("parcel_id").alias("_key"))
-    synth = syn.select("origin_id", "kf2", F.lit(True).alias("synthetic"), "features",
-                       (F.lit(10**12) + F.col("kf2").cast("long") * F.lit(10**9) + F.col("j").cast("long")).alias("_key"))
+                        F.array(*[F.col(c) for c in Z]).alias("features"), F.lit(0).cast("long").alias("j"))
+    synth = syn.select("origin_id", "kf2", F.lit(True).alias("synthetic"), "features", F.col("j").cast("long"))
     allr = orig.unionByName(synth)
     from cairn.functions.ranking import global_rank
 
-    return global_rank(allr, [F.col("_key")], "row_no").select(
+    return global_rank(allr, [F.col("origin_id"), F.col("kf2"), F.col("j")], "row_no").select(
         "row_no", "origin_id", F.col("kf2").cast("int"), "synthetic", "features"
     )
 
