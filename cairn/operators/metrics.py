@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.core import safe_div
+from cairn.functions.ranking import bucket_of
 
 
 def regression_metrics(df: DataFrame, label: str = "label", pred: str = "prediction", digits: int | None = None) -> DataFrame:
@@ -80,29 +81,50 @@ def classification_metrics(df: DataFrame, label: str = "label", pred: str = "pre
     )
 
 
+def _scores_from_top(df: DataFrame, label: str, scores: dict) -> DataFrame:
+    """One row per class and distinct score: positives `np` and negatives `nn` with that score, `tp` and `fp` at or above
+    it, the class totals `P` and `N`, and `point_no` (1 for the highest score).
+
+    Scores are cut into buckets of similar size, so that the running sums of a class are spread over many tasks.
+    """
+    parts = [F.struct(F.lit(c).alias("cls"), F.col(s).cast("double").alias("score"), (F.col(label) == F.lit(c)).alias("pos")) for c, s in scores.items()]
+    long = df.select(F.explode(F.array(*parts)).alias("p")).select("p.*")
+    per_score = long.groupBy("cls", "score").agg(F.count_if("pos").alias("np"), F.count_if(~F.col("pos")).alias("nn"))
+    per_score = per_score.withColumn("bucket", bucket_of(per_score, F.col("score")))
+    sums = {"tp": F.sum("np"), "fp": F.sum("nn"), "point_no": F.count(F.lit(1))}
+    # One row per class and bucket.
+    totals = per_score.groupBy("cls", "bucket").agg(*[e.alias(f"b_{c}") for c, e in sums.items()])
+    above = Window.partitionBy("cls").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("cls")
+    totals = totals.select("cls", "bucket", *[F.coalesce(F.sum(f"b_{c}").over(above), F.lit(0)).alias(f"a_{c}") for c in sums],
+                           F.sum("b_tp").over(whole).alias("P"), F.sum("b_fp").over(whole).alias("N"))
+    within = Window.partitionBy("cls", "bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_score.withColumns({c: e.over(within) for c, e in sums.items()}).join(totals, ["cls", "bucket"])
+    return ranked.select("cls", "score", "np", "nn", "P", "N", *[(F.col(c) + F.col(f"a_{c}")).alias(c) for c in sums])
+
+
+def roc_points(df: DataFrame, label: str, scores: dict) -> DataFrame:
+    """The ROC curve of each class that occurs as true, one-vs-rest: a point per distinct score from the highest down,
+    after a starting point (0, 0) without threshold. `fpr` is null for a class without negatives."""
+    ranked = _scores_from_top(df, label, scores).where(F.col("P") > 0)
+    rate = lambda hits, total: F.try_divide(F.col(hits).cast("double"), F.col(total))
+    points = ranked.select("cls", F.col("point_no").cast("long"), F.col("score").alias("threshold"), rate("fp", "N").alias("fpr"), rate("tp", "P").alias("tpr"))
+    start = ranked.select("cls", "N").distinct().select(
+        "cls", F.lit(0).cast("long").alias("point_no"), F.lit(None).cast("double").alias("threshold"),
+        F.when(F.col("N") > 0, 0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return start.unionByName(points)
+
+
 def roc_auc_ovr(df: DataFrame, label: str, scores: dict) -> DataFrame:
     """One-vs-rest trapezoid ROC area per class occurring as true, then macro and weighted means.
 
-    `scores` maps class value -> score column. For each class the area is computed from counts
-    per distinct score (positives and negatives), as P(pos > neg) + P(tie) / 2.
+    `scores` maps class value -> score column. The area is P(positive scores higher) + P(tie) / 2,
+    from counts per distinct score.
     """
-    parts = []
-    for c, s in scores.items():
-        parts.append(F.struct(F.lit(c).alias("cls"), F.col(s).cast("double").alias("score"), (F.col(label) == F.lit(c)).alias("pos")))
-    long = df.select(F.explode(F.array(*parts)).alias("p")).select("p.*")
-    per_score = long.groupBy("cls", "score").agg(
-        F.sum(F.when(F.col("pos"), 1).otherwise(0)).alias("np"), F.sum(F.when(F.col("pos"), 0).otherwise(1)).alias("nn")
-    )
-    w = Window.partitionBy("cls").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    # Negatives strictly below each score; the window per class runs over distinct scores only.
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("nn").over(w), F.lit(0)))
-    auc = ranked.groupBy("cls").agg(
-        F.sum(F.col("np") * (F.col("neg_below") + 0.5 * F.col("nn"))).alias("s"),
-        F.sum("np").alias("P"),
-        F.sum("nn").alias("N"),
-    )
+    auc = _scores_from_top(df, label, scores).groupBy("cls").agg(
+        F.sum(F.col("np") * (F.col("N") - F.col("fp") + 0.5 * F.col("nn"))).alias("s"), F.first("P").alias("P"), F.first("N").alias("N"))
     auc = auc.where(F.col("P") > 0).select(
-        F.col("cls").cast("string").alias("name"), (F.col("s") / (F.col("P") * F.col("N"))).alias("auc"), F.col("P").cast("long").alias("support")
+        F.col("cls").cast("string").alias("name"), F.try_divide("s", F.col("P") * F.col("N")).alias("auc"), F.col("P").cast("long").alias("support")
     )
     summ = auc.agg(
         F.avg("auc").alias("macro"), (F.sum(F.col("auc") * F.col("support")) / F.sum("support")).alias("weighted"), F.sum("support").alias("support")

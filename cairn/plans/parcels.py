@@ -116,6 +116,12 @@ def roc_auc_eval(spark: SparkSession, base: str) -> DataFrame:
     return metrics.roc_auc_ovr(s, "kf2", {c: f"score_{c}" for c in CLASSES})
 
 
+def roc_curve_points(spark: SparkSession, base: str) -> DataFrame:
+    """Points of each class's ROC curve, ready to plot."""
+    points = metrics.roc_points(standin_scores(spark, base), "kf2", {c: f"score_{c}" for c in CLASSES})
+    return points.withColumn("cls", F.col("cls").cast("int"))
+
+
 def top_k_classes(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     s = standin_scores(spark, base)
     ranked = metrics.ranked_classes(CLASSES, [f"score_{c}" for c in CLASSES])

@@ -7,10 +7,13 @@ values, so no extra pass to find them); per-pixel work is then array arithmetic
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.operators import augment as aug
 from cairn.operators import metrics, models, prep
+from cairn.operators.images import per_picture
 from cairn.sources.artifacts import ArtifactStore
 from cairn.session import read_table
 
@@ -181,6 +184,24 @@ def pad(spark: SparkSession, base: str) -> DataFrame:
                      F.transform(F.sequence(F.lit(0), F.lit(H * W - 1)), val).alias("pixels"))
 
 
+#: Flips (left-right, top-bottom), angle in degrees and scale of each variant.
+VARIANTS = [(True, False, 0.0, 1.0), (False, True, 0.0, 1.0), (True, True, 0.0, 1.0), (False, False, 30.0, 1.0), (False, False, -15.0, 1.5)]
+
+
+def augment_tiles(spark: SparkSession, base: str, variants: list[tuple[bool, bool, float, float]] = VARIANTS) -> DataFrame:
+    """Variants of every padded raster: flipped, then turned on the same canvas, then scaled."""
+    def one(p, h, w, number):
+        left_right, top_bottom, angle, scale = variants[number]
+        v = aug.flip(np.asarray(p).reshape(h, w), left_right, top_bottom)
+        v = aug.rotate(v, angle) if angle else v
+        v = aug.resize(v, int(h * scale), int(w * scale)) if scale != 1 else v
+        return {"height": v.shape[0], "width": v.shape[1], "pixels": v.astype(np.float32).ravel()}
+
+    rows = pad(spark, base).withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(variants) - 1))))
+    made = per_picture(one, "struct<height:int,width:int,pixels:array<float>>", *[F.col(c) for c in ("pixels", "height", "width", "variant")])
+    return rows.select("tile_id", "variant", made.alias("v")).select("tile_id", "variant", "v.*")
+
+
 def tile_classifier(spark: SparkSession, base: str) -> DataFrame:
     s = normalized_stack(spark, base)
     n = F.col("height") * F.col("width")

@@ -3,14 +3,19 @@ per-split evaluation of frame-class predictions."""
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.functions.core import u
 from cairn.functions.ranking import rank_within
+from cairn.operators import augment as aug
+from cairn.operators import images as img
 from cairn.operators import metrics, sampling
-from cairn.sources.sinks import write_partitioned
+from cairn.sources.sinks import append_missing, write_partitioned
 from cairn.session import job_dir, read_table
 
 FRAME_SCHEMA = T.StructType([
@@ -70,6 +75,34 @@ def frames_dataset(spark: SparkSession, base: str) -> DataFrame:
     return out.select("image_id", "video_id", "frame_no", "cls", "split", "height", "width", "channels", "pixels")
 
 
+def augment_dataset(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Every split frame as it is, and each train frame also in grey and with shifted colours, both with three black squares.
+
+    The dataset is laid out by split and class; a rerun makes only the variants that are missing.
+    """
+    px = frames(spark, base).select("image_id", "height", "width", "channels", "pixels")
+    rows = class_split(spark, base).select("image_id", "split", "cls").join(px, "image_id")
+    kinds = F.when(F.col("split") == "train", F.array(*map(F.lit, ["original", "gray_cut", "color_cut"]))).otherwise(F.array(F.lit("original")))
+    rows = rows.withColumn("variant", F.explode(kinds))
+    shifted = F.col("variant") == "color_cut"
+    factors = ["brightness", "contrast", "saturation"]
+    rows = rows.withColumns({f: F.when(shifted, 0.85 + 0.3 * u("image_id", F.lit(f), seed=seed)) for f in factors})
+
+    def one(p, h, w, c, variant, brightness, contrast, saturation, key):
+        v, squares = aug.to_rgb(img.picture(p, h, w, c)), []
+        if variant != "original":
+            v = aug.gray(v) if variant == "gray_cut" else aug.jitter(v, brightness, contrast, saturation)
+            v, squares = aug.cut_squares(v, np.random.default_rng([seed, key & 0xFFFFFFFFFFFFFFFF]))
+        return {"squares": [dict(zip(("x", "y", "side"), s)) for s in squares], "pixels": v.astype(np.int16).ravel()}
+
+    made = img.per_picture(one, "struct<squares:array<struct<x:int,y:int,side:int>>,pixels:array<smallint>>",
+                           *[F.col(c) for c in ("pixels", "height", "width", "channels", "variant")],
+                           *[F.coalesce(f, F.lit(1.0)) for f in factors], F.xxhash64("image_id", "variant"))
+    out = rows.withColumn("made", made).select("image_id", "variant", "split", "cls", "height", "width", *factors, "made.squares", "made.pixels")
+    path = job_dir(spark, f"video_augment/{hashlib.sha1(base.encode()).hexdigest()[:10]}")
+    return append_missing(out, path, ["image_id", "variant"], ["split", "cls"]).select(*out.columns)
+
+
 def model_compare(spark: SparkSession, base: str) -> DataFrame:
     sp = class_split(spark, base)
     pred = F.when(u("image_id") >= 0.25, F.col("cls")).otherwise(F.format_string("%02d", F.col("cls").cast("int") + 1))

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,3 +180,18 @@ def test_spatial_context_near_the_pole(spark):
             features = features.withColumn(tag, F.lit(None).cast("string"))
     got = {r["track_id"]: r["amenities"] for r in geo.spatial_context(centers, features).collect()}
     assert got == {"a": ["cafe"], "b": ["bench"], "c": []}
+
+
+def test_roc_points_span_the_area(spark):
+    rng = np.random.default_rng(6)
+    rows = [(int(y), float(s)) for y, s in zip(rng.integers(0, 2, 300), rng.integers(0, 40, 300) / 40)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    pts = metrics.roc_points(df, "y", {1: "s"}).orderBy("point_no").collect()
+    pos, neg = ([s for y, s in rows if y == v] for v in (1, 0))
+    assert [p.point_no for p in pts] == list(range(len({s for _, s in rows}) + 1))
+    assert (pts[0].fpr, pts[0].tpr, pts[0].threshold) == (0, 0, None) and (pts[-1].fpr, pts[-1].tpr) == (1, 1)
+    for p in pts[1:]:
+        assert p.tpr == pytest.approx(sum(s >= p.threshold for s in pos) / len(pos))
+        assert p.fpr == pytest.approx(sum(s >= p.threshold for s in neg) / len(neg))
+    area = sum((b.fpr - a.fpr) * (a.tpr + b.tpr) / 2 for a, b in zip(pts, pts[1:]))
+    assert area == pytest.approx(metrics.roc_auc_ovr(df, "y", {1: "s"}).where("name = '1'").first().auc)
