@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.core import u
 from cairn.functions.ranking import global_rank, largest_remainder_quotas, rank_within
+from cairn.operators.neighbors import knn_join
 
 
 def smallest_by_hash(df: DataFrame, id_col: str, n_take, salt=None, flag: str = "picked") -> DataFrame:
@@ -114,3 +115,26 @@ def assign_batches(df: DataFrame, id_col: str, batch_size: int = 32, epochs: int
         F.floor(F.col("_p") / batch_size).cast("int").alias("batch_no"),
         (F.col("_p") % batch_size).cast("int").alias("pos"),
     )
+
+
+def smote(train: DataFrame, key: str, label: str, features: list[str], k: int = 5, seed: int = 42) -> DataFrame:
+    """Grow every class to the size of the largest with rows between a row and one of its k nearest rows of the same class.
+
+    Returns origin_id, `label`, copy (0 for the rows given), synthetic and the array features. The rows of a class take
+    turns as origins; a class of one row is repeated.
+    """
+    ranked = rank_within(train.withColumn("_u", u(key, seed=seed)), [label], [F.col("_u"), F.col(key)], "_at").drop("_u")
+    largest = train.groupBy(label).count().agg(F.max("count")).first()[0] or 0
+    vector = F.array(*[F.col(f).cast("double") for f in features])
+    near = knn_join(train, train, features, key, key, k, partition_cols=[label], exclude_self=True)
+    ends = near.join(train.select(F.col(key).alias("right_id"), vector.alias("y")), "right_id")
+    ends = ends.groupBy(F.col("left_id").alias("origin_id")).agg(F.array_sort(F.collect_list(F.struct("rank", "y"))).alias("ends"))
+    copies = F.floor((F.lit(largest) - F.col("_at") - 1) / F.col("_at_n"))
+    rows = ranked.select(F.col(key).alias("origin_id"), label, vector.alias("x"), F.explode(F.sequence(F.lit(0).cast("long"), copies)).alias("copy"))
+    rows = rows.join(ends, "origin_id", "left")
+    end = F.get("ends", F.floor(u("origin_id", "copy", F.lit("end"), seed=seed) * F.size("ends")).cast("int"))["y"]
+    part = u("origin_id", "copy", F.lit("part"), seed=seed)
+    between = F.zip_with("x", end, lambda a, b: a + part * (b - a))
+    synthetic = F.col("copy") > 0
+    return rows.select("origin_id", label, "copy", synthetic.alias("synthetic"),
+                       F.when(synthetic & F.col("ends").isNotNull(), between).otherwise(F.col("x")).alias("features"))

@@ -6,8 +6,6 @@ the latest `ingested_at` (then the largest `reading_id`), NaN measures as null.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +13,7 @@ from pyspark.sql import types as T
 from cairn.functions.core import AIR_VALUES, LIMITS, MEASURES, exceeds_any
 from cairn.operators import prep
 from cairn.session import job_dir, read_table
+from cairn.sources import shared_files
 
 AIR_SCHEMA = T.StructType(
     [
@@ -44,48 +43,23 @@ def current_readings(spark: SparkSession, base: str) -> DataFrame:
 def upsert_current(spark: SparkSession, incoming: DataFrame, table_dir: str) -> DataFrame:
     """Merge `incoming` raw rows into the curated table under `table_dir`.
 
-    Each merge writes a complete new version folder and then moves the pointer file, so a job
-    stopped half-way leaves the previous version in force and a rerun repeats the merge from it.
-    Merging the same rows again gives the same table.
+    Each merge writes a complete new version folder, which counts once Spark has marked it as written. A job stopped
+    half-way leaves the previous version in force, and a rerun repeats the merge from it. Merging the same rows again
+    gives the same table.
     """
-    pointer = os.path.join(table_dir, "CURRENT")
-    previous = _read_pointer(pointer)
+    done = [v for v in shared_files.names(table_dir) if shared_files.exists(f"{table_dir}/{v}/_SUCCESS")]
     merged = incoming.select(*AIR_SCHEMA.fieldNames())
-    if previous is not None:
-        old = spark.read.parquet(os.path.join(table_dir, previous)).select(*AIR_SCHEMA.fieldNames())
-        merged = merged.unionByName(old)
-    version = f"v{int(previous[1:]) + 1 if previous else 1:06d}"
-    out = os.path.join(table_dir, version)
-    current_of(merged).repartition("station_id").write.mode("overwrite").parquet(out)
-    _write_pointer(pointer, version)
-    return spark.read.parquet(out).select(*CURRENT_COLUMNS)
-
-
-def _read_pointer(pointer: str) -> str | None:
-    from cairn.session import local_path
-
-    p = local_path(pointer)
-    if os.path.exists(p):
-        with open(p) as f:
-            return f.read().strip() or None
-    return None
-
-
-def _write_pointer(pointer: str, version: str) -> None:
-    from cairn.session import local_path
-
-    p = local_path(pointer)
-    os.makedirs(os.path.dirname(p), exist_ok=True)
-    tmp = p + ".tmp"
-    with open(tmp, "w") as f:
-        f.write(version)
-    os.replace(tmp, p)
+    if done:
+        merged = merged.unionByName(spark.read.schema(AIR_SCHEMA).parquet(f"{table_dir}/{max(done)}"))
+    out = f"{table_dir}/v{int(max(done)[1:]) + 1 if done else 1:06d}"
+    current_of(merged).write.mode("overwrite").parquet(out)
+    return spark.read.schema(AIR_SCHEMA).parquet(out).select(*CURRENT_COLUMNS)
 
 
 def readings_current(spark: SparkSession, base: str) -> DataFrame:
     """Curated table of current readings, merged into the shared folder as an upsert."""
     raw = read_table(spark, base, "air_readings", AIR_SCHEMA)
-    return upsert_current(spark, raw, job_dir(spark, "air_readings_current", fresh=True))
+    return upsert_current(spark, raw, job_dir(spark, "air_readings_current", base=base))
 
 
 def in_range(spark: SparkSession, base: str, cities=None, first_day=None, last_day=None) -> DataFrame:

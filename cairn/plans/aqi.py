@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.core import AIR_VALUES, MEASURES, u
-from cairn.functions.ranking import quantile_map, rank_within
-from cairn.operators import metrics, models, prep, sampling, stats
+from cairn.functions.ranking import quantile_map
+from cairn.operators import attributions, metrics, models, prep, sampling, stats
 from cairn.plans.air import CURRENT_SQL, current_readings
 from cairn.sources.artifacts import ArtifactStore
 from cairn.sources.sinks import write_parquet_zstd
@@ -199,38 +199,13 @@ def batch_score(spark: SparkSession, base: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, base: str, repeats: int = 10) -> DataFrame:
-    """Drop in test R^2 when one feature is permuted among test rows, over `repeats` shuffles.
-
-    All (feature, repeat) permutations are built at once: test rows are ranked by reading_id
-    and, per permutation, by a seeded hash; the value at hash rank p moves to the row at id
-    rank p (an equi-join), and the fitted line is evaluated as a column expression.
-    """
-    train, test, scaler, model = fit_linear_job(spark, base)
-    coefs = list(model.coefficients)
-    b0 = model.intercept
-    t = test.select("reading_id", "aqi", *SCALED).persist()
-    base_pred = models.linear_predict_expr(coefs, b0, SCALED)
-    base_r2 = metrics.regression_metrics(t.withColumn("prediction", base_pred), "aqi").first()["r2"]
-    perms = t.select("reading_id").withColumn("feature", F.explode(F.array(*[F.lit(m) for m in MEASURES]))).withColumn(
-        "rep", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))
-    )
-    by_id = rank_within(perms, ["feature", "rep"], [F.col("reading_id")], "p").select("feature", "rep", "reading_id", "p")
-    by_hash = rank_within(perms.withColumn("_u", u("reading_id", "feature", "rep")), ["feature", "rep"],
-                          [F.col("_u"), F.col("reading_id")], "p").select("feature", "rep", F.col("reading_id").alias("src_id"), "p")
-    moved = by_id.join(by_hash, ["feature", "rep", "p"])
-    src = t.select(F.col("reading_id").alias("src_id"), *[F.col(s).alias(f"src_{s}") for s in SCALED])
-    j = moved.join(src, "src_id").join(t, "reading_id")
-    pred = F.lit(float(b0))
-    for m, s, c in zip(MEASURES, SCALED, coefs):
-        pred = pred + F.lit(float(c)) * F.when(F.col("feature") == m, F.col(f"src_{s}")).otherwise(F.col(s))
-    r2s = j.withColumn("prediction", pred).groupBy("feature", "rep").agg(
-        (1 - F.sum((F.col("prediction") - F.col("aqi")) ** 2) / (F.var_pop("aqi") * F.count(F.lit(1)))).alias("r2")
-    )
-    imp = r2s.groupBy("feature").agg(
-        (F.lit(base_r2) - F.avg("r2")).alias("importance"), F.stddev_pop(F.lit(base_r2) - F.col("r2")).alias("std")
-    )
-    w = Window.orderBy(F.desc("importance"), "feature")
-    return imp.withColumn("rank", F.row_number().over(w).cast("int"))
+    """Drop in test R squared of the linear model when one measure is shuffled among the test rows."""
+    _, test, _, model = fit_linear_job(spark, base)
+    line = models.linear_predict_expr(list(model.coefficients), model.intercept, SCALED)
+    imp = attributions.permutation_importance(test.select("reading_id", "aqi", *SCALED).persist(), "reading_id", SCALED, "aqi",
+                                              lambda rows: rows.withColumn("prediction", line), repeats)
+    imp = imp.withColumn("feature", F.regexp_replace("feature", "_s$", ""))
+    return imp.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).cast("int"))
 
 
 def artifact_roundtrip(spark: SparkSession, base: str) -> DataFrame:

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.core import u
-from cairn.functions.ranking import quantile_map
+from cairn.functions.ranking import global_rank, quantile_map
 from cairn.operators import geo, metrics, models, prep, sampling
-from cairn.operators.neighbors import knn_join
 from cairn.sources.artifacts import ArtifactStore
 from cairn.session import job_dir, read_table
 
@@ -247,43 +246,12 @@ def upload_scoring(spark: SparkSession, base: str) -> DataFrame:
 
 
 def smote_balance(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """Grow each class of the training rows to the majority size by interpolation between a row
-    and one of its k nearest same-class rows (exact blocked k-NN join within the class)."""
+    """Training rows with every quality class grown to the size of the largest by synthetic rows between neighbours."""
     rows, _ = model_rows(spark, base)
     train = rows.where(F.col("split") == "train").select("parcel_id", "kf2", *Z).persist()
-    counts = train.groupBy("kf2").agg(F.count(F.lit(1)).alias("n_c"))
-    M = counts.agg(F.max("n_c")).first()[0]
-    nn = knn_join(train, train, Z, "parcel_id", "parcel_id", k, partition_cols=["kf2"], exclude_self=True)
-    nn = nn.select(F.col("left_id").alias("origin_id"), "right_id", F.col("rank").alias("nn_rank"), "kf2")
-    n_nb = nn.groupBy("origin_id").agg(F.count(F.lit(1)).alias("n_nb"))
-    # Synthetic row j of class c: origin = the row at rank floor(u(c, j) n_c) of the class.
-    from cairn.functions.ranking import rank_within
-
-    ranked = rank_within(train.withColumn("_u", u("parcel_id")), ["kf2"], [F.col("_u"), F.col("parcel_id")], "r")
-    need = counts.select("kf2", "n_c", F.explode(F.sequence(F.lit(1), F.lit(M) - F.col("n_c") + 1)).alias("j")).where(F.col("j") <= F.lit(M) - F.col("n_c"))
-    need = need.withColumn("r", F.floor(u("kf2", "j", F.lit("o"), seed=seed) * F.col("n_c")).cast("long"))
-    origins = need.join(ranked.select("kf2", "r", F.col("parcel_id").alias("origin_id")), ["kf2", "r"])
-    origins = origins.join(n_nb, "origin_id", "left")
-    origins = origins.withColumn("nn_rank", (F.floor(u("kf2", "j", F.lit("n"), seed=seed) * F.col("n_nb")) + 1).cast("int"))
-    origins = origins.withColumn("t", u("kf2", "j", F.lit("t"), seed=seed))
-    pairs = origins.join(nn, ["origin_id", "kf2", "nn_rank"], "left")
-    xv = train.select(F.col("parcel_id").alias("origin_id"), F.array(*[F.col(c) for c in Z]).alias("x"))
-    yv = train.select(F.col("parcel_id").alias("right_id"), F.array(*[F.col(c) for c in Z]).alias("y"))
-    syn = pairs.join(xv, "origin_id").join(yv, "right_id", "left").select(
-        "origin_id", "kf2", "j",
-        F.when(F.col("y").isNull(), F.col("x")).otherwise(
-            F.zip_with("x", "y", lambda a, b: a + F.col("t") * (b - a))
-        ).alias("features"),
-    )
-    orig = train.select(F.col("parcel_id").alias("origin_id"), "kf2", F.lit(False).alias("synthetic"),
-                        F.array(*[F.col(c) for c in Z]).alias("features"), F.lit(0).cast("long").alias("j"))
-    synth = syn.select("origin_id", "kf2", F.lit(True).alias("synthetic"), "features", F.col("j").cast("long"))
-    allr = orig.unionByName(synth)
-    from cairn.functions.ranking import global_rank
-
-    return global_rank(allr, [F.col("origin_id"), F.col("kf2"), F.col("j")], "row_no").select(
-        "row_no", "origin_id", F.col("kf2").cast("int"), "synthetic", "features"
-    )
+    grown = sampling.smote(train, "parcel_id", "kf2", Z, k, seed)
+    return global_rank(grown, [F.col("origin_id"), F.col("copy")], "row_no").select(
+        "row_no", "origin_id", F.col("kf2").cast("int"), "synthetic", "features")
 
 
 # ----------------------------------------------------------------------------------------------

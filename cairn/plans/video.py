@@ -3,8 +3,6 @@ per-split evaluation of frame-class predictions."""
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +64,7 @@ def frames_dataset(spark: SparkSession, base: str) -> DataFrame:
     rows = sp.join(lab, "image_id").join(px, "image_id").select(
         "image_id", "video_id", "frame_no", "cls", "split", "height", "width", "channels", "pixels"
     )
-    root = job_dir(spark, "video_frames_dataset", fresh=True)
+    root = job_dir(spark, "video_frames_dataset", base=base)
     write_partitioned(rows, f"{root}/frames", ["split", "cls"])
     # Read back with the written schema: partition folders would otherwise be typed by guess.
     out = spark.read.schema(rows.schema).parquet(f"{root}/frames")
@@ -99,7 +97,7 @@ def augment_dataset(spark: SparkSession, base: str, seed: int = 42) -> DataFrame
                            *[F.col(c) for c in ("pixels", "height", "width", "channels", "variant")],
                            *[F.coalesce(f, F.lit(1.0)) for f in factors], F.xxhash64("image_id", "variant"))
     out = rows.withColumn("made", made).select("image_id", "variant", "split", "cls", "height", "width", *factors, "made.squares", "made.pixels")
-    path = job_dir(spark, f"video_augment/{hashlib.sha1(base.encode()).hexdigest()[:10]}")
+    path = job_dir(spark, "video_augment", base=base)
     return append_missing(out, path, ["image_id", "variant"], ["split", "cls"]).select(*out.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -57,9 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """A folder for one named job under the shared folder; `fresh` adds a unique run suffix."""
+def job_dir(spark: SparkSession, name: str, fresh: bool = False, base: str | None = None) -> str:
+    """A folder for one named job under the shared folder; `fresh` adds a unique run suffix.
+
+    With `base`, the folder belongs to what the job keeps from run to run for the tables under `base`.
+    """
     path = os.path.join(shared_dir(spark), name)
+    if base is not None:
+        path = os.path.join(path, hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16])
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex[:12])
     return path

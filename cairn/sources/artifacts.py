@@ -7,7 +7,6 @@ an existing version is never overwritten.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 
@@ -24,7 +23,7 @@ class ArtifactStore:
     @classmethod
     def for_session(cls, spark: SparkSession, base: str) -> "ArtifactStore":
         """The store of what was fitted on the tables under `base`; other folders have their own."""
-        return cls(job_dir(spark, f"artifacts/{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:16]}"))
+        return cls(job_dir(spark, "artifacts", base=base))
 
     def _dir(self, name: str) -> str:
         return os.path.join(self.root, name)
