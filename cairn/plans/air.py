@@ -30,14 +30,19 @@ AIR_SCHEMA = T.StructType(
 CURRENT_COLUMNS = ["station_id", "ts", "reading_id", "city", *AIR_VALUES, "ingested_at", "note"]
 
 
-def current_of(raw: DataFrame) -> DataFrame:
-    """Collapse raw deliveries to the current version of each (station_id, ts)."""
-    cur = prep.latest_per_key(raw, ["station_id", "ts"], ["ingested_at", "reading_id"])
-    return prep.nan_to_null_cols(cur, AIR_VALUES).select(*CURRENT_COLUMNS)
+def current_of(raw: DataFrame, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
+    """Collapse raw deliveries to the current version of each (station_id, ts), with these keys and `columns`.
+
+    Only what is asked for is read and shuffled: the versions travel whole, so later column pruning cannot narrow them.
+    """
+    keys, order = ["station_id", "ts"], ["ingested_at", "reading_id"]
+    kept = list(dict.fromkeys([*keys, *columns]))
+    cur = prep.latest_per_key(raw.select(*dict.fromkeys([*kept, *order])), keys, order)
+    return prep.nan_to_null_cols(cur, [c for c in AIR_VALUES if c in kept]).select(*kept)
 
 
-def current_readings(spark: SparkSession, base: str) -> DataFrame:
-    return current_of(read_table(spark, base, "air_readings", AIR_SCHEMA))
+def current_readings(spark: SparkSession, base: str, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
+    return current_of(read_table(spark, base, "air_readings", AIR_SCHEMA), columns)
 
 
 def upsert_current(spark: SparkSession, incoming: DataFrame, table_dir: str) -> DataFrame:
@@ -62,8 +67,9 @@ def readings_current(spark: SparkSession, base: str) -> DataFrame:
     return upsert_current(spark, raw, job_dir(spark, "air_readings_current", base=base))
 
 
-def in_range(spark: SparkSession, base: str, cities=None, first_day=None, last_day=None) -> DataFrame:
-    cur = current_readings(spark, base)
+def in_range(spark: SparkSession, base: str, cities=None, first_day=None, last_day=None, values: list[str] = MEASURES) -> DataFrame:
+    """Cities and `values` of the current readings of some cities and days."""
+    cur = current_readings(spark, base, ["city", *values])
     cur = prep.filter_isin(cur, "city", cities)
     return prep.filter_date_range(cur, "ts", first_day, last_day)
 
@@ -114,14 +120,14 @@ def mean_pct_of_limit(spark: SparkSession, base: str, cities=None, first_day=Non
 
 
 def reading_limits(spark: SparkSession, base: str) -> DataFrame:
-    cur = current_readings(spark, base)
+    cur = current_readings(spark, base, ["reading_id", *MEASURES])
     return prep.pct_of_limit(cur).select(
         "reading_id", "station_id", "ts", *[f"{m}_pct" for m in MEASURES], exceeds_any().alias("exceeds")
     )
 
 
 def city_means(spark: SparkSession, base: str, cities=None, first_day=None, last_day=None) -> DataFrame:
-    rows = in_range(spark, base, cities, first_day, last_day).where(F.col("city").isNotNull())
+    rows = in_range(spark, base, cities, first_day, last_day, AIR_VALUES).where(F.col("city").isNotNull())
     return rows.groupBy("city").agg(F.count(F.lit(1)).alias("n"), *[F.avg(m).alias(m) for m in AIR_VALUES])
 
 
@@ -137,7 +143,7 @@ def date_extent(spark: SparkSession, base: str) -> DataFrame:
 def hourly_fill(spark: SparkSession, base: str) -> DataFrame:
     """Complete hourly PM2.5 per station, gaps filled linearly in hour position; leading gaps
     stay null and trailing gaps repeat the last known value."""
-    cur = current_readings(spark, base).select("station_id", "ts", "pm25")
+    cur = current_readings(spark, base, ["pm25"])
     bounds = cur.groupBy("station_id").agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"))
     grid = bounds.select(
         "station_id", "t0", F.explode(F.sequence("t0", "t1", F.expr("INTERVAL 1 HOUR"))).alias("ts")
@@ -167,7 +173,7 @@ def hourly_fill(spark: SparkSession, base: str) -> DataFrame:
 
 def corr_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Pearson r for every ordered pair of the seven values over pairwise-complete rows."""
-    cur = current_readings(spark, base).select(*AIR_VALUES)
+    cur = current_readings(spark, base, AIR_VALUES).select(*AIR_VALUES)
     from cairn.operators.stats import pairwise_corr
 
     return pairwise_corr(cur, AIR_VALUES)

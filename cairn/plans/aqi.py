@@ -30,7 +30,7 @@ SCALED = [f"{m}_s" for m in MEASURES]
 
 
 def training_float(spark: SparkSession, base: str) -> DataFrame:
-    cur = current_readings(spark, base)
+    cur = current_readings(spark, base, ["reading_id", *AIR_VALUES])
     complete = cur.where(_all_not_null(AIR_VALUES))
     return complete.select("reading_id", *[F.col(c).cast("float").alias(c) for c in AIR_VALUES])
 
@@ -190,7 +190,7 @@ def batch_score(spark: SparkSession, base: str) -> DataFrame:
     params = store.load_params("aqi_linear")
     model = store.load_model("aqi_linear", "linear", LinearRegressionModel)
     scaler = {k: tuple(v) for k, v in params["scaler"].items()}
-    cur = current_readings(spark, base).where(_all_not_null(MEASURES))
+    cur = current_readings(spark, base, ["reading_id", *MEASURES]).where(_all_not_null(MEASURES))
     scored = model.transform(models.assemble(prep.scale_with(cur, scaler, "_s"), SCALED))
     out = scored.select("reading_id", F.col("prediction").alias("aqi_pred"))
     path = job_dir(spark, "aqi_batch_scores", fresh=True)
@@ -309,7 +309,7 @@ FORECAST_HOURS = 17_520
 
 def city_hourly_aqi(spark: SparkSession, base: str) -> DataFrame:
     """Mean of non-null AQI per city and hour, hours without a value left out."""
-    cur = current_readings(spark, base).where(F.col("aqi").isNotNull())
+    cur = current_readings(spark, base, ["city", "aqi"]).where(F.col("aqi").isNotNull())
     return cur.groupBy("city", "ts").agg(F.avg("aqi").alias("y"))
 
 
