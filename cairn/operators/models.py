@@ -27,7 +27,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -135,52 +134,39 @@ def fit_mlp_regressor(train: DataFrame, features: list[str], label: str, hidden=
     sizes = [len(features), *hidden, 1]
     ws = _init_weights(sizes, np.random.default_rng(seed))
     data = train.select(*[F.col(c).cast("double") for c in features], ((F.col(label) - y_m) / y_s).alias("_y"))
-    n_parts = max(1, min(data.rdd.getNumPartitions(), 64))
-    data = data.repartition(n_parts).persist()
-    schema = T.StructType([T.StructField("blob", T.BinaryType()), T.StructField("n", T.LongType())])
-    import pickle
-
+    # By value, so that a recomputed task sees the same rows.
+    data = data.repartition(*features).persist()
+    shapes = [w.shape for w in ws]
+    ends = np.cumsum([w.size for w in ws])[:-1]
     for rnd in range(rounds):
-        bw = spark.sparkContext.broadcast(pickle.dumps(ws))
         step_lr = lr * (0.5 ** (rnd // 10))
 
-        def train_part(it, bw=bw, rnd=rnd, step_lr=step_lr):
-            w = pickle.loads(bw.value)
-            frames = [pdf for pdf in it]
-            if not frames:
-                return
-            import pandas as pd
-
-            pdf = pd.concat(frames)
-            x = pdf[features].to_numpy(dtype=float)
-            y = pdf["_y"].to_numpy(dtype=float)
-            r = np.random.default_rng(seed + rnd * 7919 + len(y))
-            m = [np.zeros_like(p) for p in w]
-            v = [np.zeros_like(p) for p in w]
-            t = 0
-            for _ in range(local_epochs):
-                idx = r.permutation(len(y))
-                for s0 in range(0, len(y), batch):
-                    b = idx[s0:s0 + batch]
-                    g = _grads(w, x[b], y[b])
-                    t += 1
-                    for i in range(len(w)):
-                        m[i] = 0.9 * m[i] + 0.1 * g[i]
-                        v[i] = 0.999 * v[i] + 0.001 * g[i] ** 2
-                        mh = m[i] / (1 - 0.9**t)
-                        vh = v[i] / (1 - 0.999**t)
-                        w[i] = w[i] - step_lr * mh / (np.sqrt(vh) + 1e-8)
-            yield pd.DataFrame({"blob": [pickle.dumps(w)], "n": [len(y)]})
-
-        parts = data.mapInPandas(train_part, schema).collect()
-        tot = sum(p["n"] for p in parts)
-        new = [np.zeros_like(p) for p in ws]
-        for p in parts:
-            w = pickle.loads(p["blob"])
-            for i in range(len(new)):
-                new[i] += w[i] * (p["n"] / tot)
-        ws = new
-        bw.unpersist()
+        def train_part(batches, start=ws, rnd=rnd, step_lr=step_lr):
+            """Adam steps over one Arrow batch after another; yields the final weights times the rows seen."""
+            w = [p.copy() for p in start]
+            m, v = ([np.zeros_like(p) for p in w] for _ in range(2))
+            t = rows = 0
+            for pdf in batches:
+                x, y = pdf[features].to_numpy(dtype=float), pdf["_y"].to_numpy(dtype=float)
+                order = np.random.default_rng(seed + rnd * 7919 + len(y))
+                rows += len(y)
+                for _ in range(local_epochs):
+                    idx = order.permutation(len(y))
+                    for s0 in range(0, len(y), batch):
+                        b = idx[s0:s0 + batch]
+                        t += 1
+                        for i, g in enumerate(_grads(w, x[b], y[b])):
+                            m[i] = 0.9 * m[i] + 0.1 * g
+                            v[i] = 0.999 * v[i] + 0.001 * g**2
+                            w[i] = w[i] - step_lr * (m[i] / (1 - 0.9**t)) / (np.sqrt(v[i] / (1 - 0.999**t)) + 1e-8)
+            if rows:
+                flat = np.concatenate([p.ravel() for p in w])
+                yield pd.DataFrame({"place": np.arange(len(flat)), "weighted": flat * rows, "rows": rows})
+
+        # Averaged where they are, so the driver gets one set of weights however many partitions there are.
+        parts = data.mapInPandas(train_part, "place int, weighted double, rows long").groupBy("place")
+        mean = parts.agg((F.sum("weighted") / F.sum("rows")).alias("w")).toPandas().sort_values("place")["w"].to_numpy()
+        ws = [p.reshape(shape) for p, shape in zip(np.split(mean, ends), shapes)]
     data.unpersist()
     return ws, y_m, y_s
 
