@@ -1,9 +1,9 @@
 """Near-duplicate documents by tensored MinHash banding.
 
 Banding needs many table keys, each made of several minhashes. Here two small collections of half
-keys are computed, and every pair of a left and a right half makes one table key: 8 + 8 half keys of
-two minhashes each give 64 tables from 32 minhashes instead of 256. Texts with a Jaccard similarity
-of 0.75 share a key with probability 0.997.
+keys are computed, and every pair of a left and a right half makes one table key: 12 + 12 half keys of
+two minhashes each give 144 tables from 48 minhashes instead of 576. Texts with a Jaccard similarity
+of 0.75 share a key with probability 0.9999.
 
 Keys only propose candidates; links are confirmed on whole shingle sets. Within a table, all members
 are compared with its smallest one. Tables whose members then still lie in several components are
@@ -20,7 +20,7 @@ from cairn.llm.components import connected_components
 from cairn.llm.shingles import constants, mix, shingle_sets, text_blocks
 from cairn.llm.store import saved
 
-HALF_KEYS = 8
+HALF_KEYS = 12
 HALF_WIDTH = 2
 #: Links have 100 * shared shingles >= PERCENT * shingles of either.
 PERCENT = 75
