@@ -3,7 +3,7 @@
 A global `row_number()` without a partition pulls a whole table into one task. These helpers
 rank in buckets instead: the first ordering column is cut at approximate quantiles (a few
 hundred numbers, fixed once as literals), so the bucket of a row is a pure function of its
-values and rows are spread evenly. Each bucket is ranked by its own window; a small table of
+values and rows are spread evenly. Each bucket is ranked by its own window; a table of
 per-bucket counts supplies the offsets. Because buckets depend only on row values, a recomputed
 task after an executor loss lands every row in the same bucket again.
 """
@@ -31,18 +31,29 @@ def _search(v: Column, bounds: list, lo: int, hi: int) -> Column:
     return F.when(v > F.lit(bounds[mid]), _search(v, bounds, mid + 1, hi)).otherwise(_search(v, bounds, lo, mid))
 
 
+#: Rows looked at for each bucket bound of values that are not numbers.
+SAMPLED_PER_BOUND = 20
+
+
 def bucket_of(df: DataFrame, first: Column, num_buckets: int | None = None) -> Column:
-    """A bucket number that never decreases as `first` grows, with about equal bucket sizes."""
+    """A bucket number that never decreases as `first` grows, with about equal bucket sizes.
+
+    Bounds of texts and dates come from a sample of rows with the smallest hashes. They only decide how evenly rows are spread.
+    """
     n = _n_buckets(df, num_buckets)
-    dtype = df.select(first.alias("_f")).schema["_f"].dataType
-    if n <= 1 or not isinstance(dtype, T.NumericType):
+    if n <= 1:
         return F.lit(0)
-    probs = [i / n for i in range(1, n)]
-    got = df.agg(F.percentile_approx(first.cast("double"), probs, 10000).alias("b")).first()["b"]
-    bounds = sorted({float(b) for b in (got or []) if b is not None})
-    if not bounds:
-        return F.lit(0)
-    return _search(first.cast("double"), bounds, 0, len(bounds))
+    dtype = df.select(first.alias("_f")).schema["_f"].dataType
+    if isinstance(dtype, T.NumericType):
+        first = first.cast("double")
+        probs = [i / n for i in range(1, n)]
+        bounds = df.agg(F.percentile_approx(first, probs, 10000).alias("b")).first()["b"] or []
+    else:
+        sampled = df.select(first.alias("_f"), F.xxhash64(*df.columns).alias("_h")).where("_f is not null")
+        rows = sorted(r["_f"] for r in sampled.orderBy("_h", "_f").limit(SAMPLED_PER_BOUND * n).collect())
+        bounds = [rows[i * len(rows) // n] for i in range(1, n)] if rows else []
+    bounds = sorted({b for b in bounds if b is not None})
+    return _search(first, bounds, 0, len(bounds)) if bounds else F.lit(0)
 
 
 def rank_within(df: DataFrame, groups: list[str], order, rank_col: str = "rank",
@@ -57,7 +68,7 @@ def rank_within(df: DataFrame, groups: list[str], order, rank_col: str = "rank",
     keyed = df.withColumn("_bkt", bucket if bucket is not None else bucket_of(df, order[0], num_buckets))
     counts = keyed.groupBy(*groups, "_bkt").agg(F.count(F.lit(1)).alias("_c"))
     gw = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(1))
-    # One row per (group, bucket): a small table, broadcast back.
+    # One row per (group, bucket). Ranked rows already lie by these keys, so no join moves them again.
     offsets = counts.select(
         *groups, "_bkt",
         F.coalesce(F.sum("_c").over(gw.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
@@ -65,7 +76,7 @@ def rank_within(df: DataFrame, groups: list[str], order, rank_col: str = "rank",
     )
     w = Window.partitionBy(*groups, "_bkt").orderBy(*order)
     ranked = keyed.withColumn("_in", F.row_number().over(w) - 1)
-    out = ranked.join(F.broadcast(offsets), [*groups, "_bkt"]).withColumn(rank_col, (F.col("_off") + F.col("_in")).cast("long"))
+    out = ranked.join(offsets, [*groups, "_bkt"]).withColumn(rank_col, (F.col("_off") + F.col("_in")).cast("long"))
     return out.drop("_bkt", "_in", "_off")
 
 
@@ -78,8 +89,8 @@ def quantiles_long(df: DataFrame, columns: list[str], qs: list[float], num_bucke
     """Exact quantiles with linear interpolation at position q (n - 1), zero-based.
 
     Returns one row per (column, q): `column`, `q`, `value` (null for a column without values).
-    Values are ranked in value buckets, so nothing is gathered in one task; only the two order
-    statistics around each position are kept.
+    Equal values are counted first, so a value that many rows share is one row, and running counts are taken in
+    value buckets. Only the two order statistics around each position are kept.
     """
     n = _n_buckets(df, num_buckets)
     probs = [i / n for i in range(1, n)]
@@ -95,10 +106,16 @@ def quantiles_long(df: DataFrame, columns: list[str], qs: list[float], num_bucke
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
         ).alias("s")
     ).select("s.column", "s.v").where(F.col("v").isNotNull())
-    ranked = rank_within(long, ["column"], [v], "pos", bucket=bucket)
-    spark = df.sparkSession
-    qdf = spark.createDataFrame([(c, float(q)) for c in columns for q in qs], "column string, q double")
-    sizes = ranked.groupBy("column").agg(F.max("pos_n").alias("n"))
+    counted = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("c")).withColumn("_bkt", bucket)
+    before = Window.partitionBy("column").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.groupBy("column", "_bkt").agg(F.sum("c").alias("_c")).select(
+        "column", "_bkt", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    upto = Window.partitionBy("column", "_bkt").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    # Value v holds the positions from `start` to before `stop`.
+    placed = counted.withColumn("_in", F.sum("c").over(upto)).join(offsets, ["column", "_bkt"]).select(
+        "column", "v", (F.col("_off") + F.col("_in") - F.col("c")).alias("start"), (F.col("_off") + F.col("_in")).alias("stop"))
+    qdf = df.sparkSession.createDataFrame([(c, float(q)) for c in columns for q in qs], "column string, q double")
+    sizes = placed.groupBy("column").agg(F.max("stop").alias("n"))
     targets = (
         qdf.join(sizes, "column", "left")
         .withColumn("x", F.col("q") * (F.col("n") - 1))
@@ -106,14 +123,10 @@ def quantiles_long(df: DataFrame, columns: list[str], qs: list[float], num_bucke
         .withColumn("hi", F.ceil("x").cast("long"))
         .withColumn("frac", F.col("x") - F.col("lo"))
     )
-    picks = ranked.select("column", "pos", "v").join(
-        F.broadcast(targets.select("column", "q", "lo", "hi")),
-        (ranked["column"] == targets["column"]) & ((ranked["pos"] == targets["lo"]) | (ranked["pos"] == targets["hi"])),
-    ).select(ranked["column"], "q", "pos", "lo", "hi", "v")
-    agg = picks.groupBy("column", "q").agg(
-        F.max(F.when(F.col("pos") == F.col("lo"), F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("pos") == F.col("hi"), F.col("v"))).alias("v_hi"),
-    )
+    holds = lambda at: (F.col(at) >= F.col("start")) & (F.col(at) < F.col("stop"))
+    # One row for each column and quantile asked for.
+    picks = placed.join(F.broadcast(targets.select("column", "q", "lo", "hi")), "column").where(holds("lo") | holds("hi"))
+    agg = picks.groupBy("column", "q").agg(F.max(F.when(holds("lo"), F.col("v"))).alias("v_lo"), F.max(F.when(holds("hi"), F.col("v"))).alias("v_hi"))
     return (
         targets.join(agg, ["column", "q"], "left")
         .select(

@@ -2,7 +2,7 @@
 spectral features.
 
 A block never needs its whole clip. Each block carries a short context of the previous and next
-block (a lag/lead over the clip's blocks), which is all that a resampling kernel or an analysis
+block, which is all that a resampling kernel or an analysis
 frame reaches into, so the work is one Arrow-batched numpy pass per block and scales with the
 number of blocks, not with the length of the longest clip.
 """
@@ -83,14 +83,23 @@ def chroma_bins(sr: int, n_fft: int) -> np.ndarray:
 
 def with_context(blocks: DataFrame, context: int) -> DataFrame:
     """Blocks (clip_id, block_no, start, samples) plus `prev`/`nxt`: the last/first `context`
-    samples of the neighbouring blocks, and `total`, the clip length in samples."""
+    samples of the neighbouring blocks, and `total`, the clip length in samples.
+
+    Each block sends its two edges to the blocks next to it, so the samples of one long clip are
+    spread over all tasks. Blocks of a clip are numbered without gaps.
+    """
     tot = blocks.groupBy("clip_id").agg(F.sum(F.size("samples")).cast("long").alias("total"))
-    w = Window.partitionBy("clip_id").orderBy("block_no")
-    return blocks.join(tot, "clip_id").select(
-        "*",
-        F.slice(F.lag("samples").over(w), -context, context).alias("prev"),
-        F.slice(F.lead("samples").over(w), 1, context).alias("nxt"),
-    )
+    edge = blocks.schema["samples"].dataType
+
+    def sent(step, own=None, prev=None, nxt=None):
+        parts = ((own, T.StructType(blocks.schema.fields), "own"), (prev, edge, "prev"), (nxt, edge, "nxt"))
+        return F.struct((F.col("block_no") + step).alias("to"), *[(F.lit(None) if v is None else v).cast(t).alias(n) for v, t, n in parts])
+
+    tail = F.slice("samples", F.greatest(F.size("samples") - context, F.lit(0)) + 1, F.lit(context))
+    parcels = F.array(sent(0, own=F.struct(*blocks.columns)), sent(1, prev=tail), sent(-1, nxt=F.slice("samples", 1, context)))
+    met = blocks.select("clip_id", F.explode(parcels).alias("p")).groupBy("clip_id", "p.to").agg(
+        *[F.first(f"p.{c}", ignorenulls=True).alias(c) for c in ("own", "prev", "nxt")])
+    return met.where("own is not null").select("own.*", "prev", "nxt").join(tot, "clip_id")
 
 
 def _buffer(p, c, nx, s0):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.functions.ranking import quantile_map
-from cairn.operators import stats
+from cairn.operators import spectral, stats
 from cairn.session import job_dir, read_table
 
 QUIET = 1e-3
@@ -197,52 +197,8 @@ def class_histogram(spark: SparkSession, base: str) -> DataFrame:
     return h.select("label", "bin", "lower", "upper", "count", (F.col("count") / (F.col("n") * F.col("w"))).alias("density"))
 
 
-# ----------------------------------------------------------------------------------------------
-# Spectrogram: frames need samples of neighbouring blocks, so each block carries the tail of the
-# previous block and the head of the next one (a lag/lead over the clip's blocks).
-# ----------------------------------------------------------------------------------------------
-
-STFT_OUT = T.ArrayType(T.StructType([T.StructField("frame_no", T.IntegerType()), T.StructField("mag", T.ArrayType(T.FloatType()))]))
-
-
-def _stft_block(prev: pd.Series, cur: pd.Series, nxt: pd.Series, start: pd.Series, total: pd.Series) -> pd.Series:
-    win = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(FRAME) / FRAME)
-    out = []
-    for p, c, nx, s0, n in zip(prev, cur, nxt, start, total):
-        p = np.asarray(p if p is not None else [], dtype=np.float64)
-        c = np.asarray(c, dtype=np.float64)
-        nx = np.asarray(nx if nx is not None else [], dtype=np.float64)
-        buf = np.concatenate([p, c, nx])
-        off = s0 - len(p)
-        t0 = -(-s0 // HOP)
-        t1 = (s0 + len(c) - 1) // HOP
-        if s0 + len(c) >= n:
-            t1 = n // HOP
-        rows = []
-        for t in range(int(t0), int(t1) + 1):
-            a = t * HOP - FRAME // 2
-            fr = np.zeros(FRAME)
-            lo, hi = max(a, 0), min(a + FRAME, n)
-            if hi > lo:
-                fr[lo - a:hi - a] = buf[lo - off:hi - off]
-            rows.append({"frame_no": t, "mag": np.abs(np.fft.rfft(fr * win)).astype(np.float32).tolist()})
-        out.append(rows)
-    return pd.Series(out)
-
-
 def stft_magnitudes(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql.functions import pandas_udf
-
-    b = blocks(spark, base)
-    tot = b.groupBy("clip_id").agg(F.sum(F.size("samples")).cast("long").alias("total"))
-    w = Window.partitionBy("clip_id").orderBy("block_no")
-    ext = b.join(tot, "clip_id").select(
-        "clip_id", "start", "total", "samples",
-        F.slice(F.lag("samples").over(w), -FRAME, FRAME).alias("prev"),
-        F.slice(F.lead("samples").over(w), 1, FRAME).alias("nxt"),
-    )
-    f = pandas_udf(_stft_block, STFT_OUT)
-    return ext.select("clip_id", F.explode(f("prev", "samples", "nxt", "start", "total")).alias("r")).select("clip_id", "r.frame_no", "r.mag")
+    return spectral.stft_frames(blocks(spark, base), FRAME, HOP)
 
 
 def stft_db(spark: SparkSession, base: str) -> DataFrame:

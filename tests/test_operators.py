@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.functions.core import LIMITS, exceeds_any, u
-from cairn.functions.ranking import global_rank, quantile_map, rank_within
+from cairn.functions.ranking import bucket_of, global_rank, quantile_map, rank_within
 from cairn.operators import geo, metrics, prep, sampling, stats
 from cairn.plans.documents import clean_text
 
@@ -195,3 +195,18 @@ def test_roc_points_span_the_area(spark):
         assert p.fpr == pytest.approx(sum(s >= p.threshold for s in neg) / len(neg))
     area = sum((b.fpr - a.fpr) * (a.tpr + b.tpr) / 2 for a, b in zip(pts, pts[1:]))
     assert area == pytest.approx(metrics.roc_auc_ovr(df, "y", {1: "s"}).where("name = '1'").first().auc)
+
+
+def test_text_order_is_ranked_in_many_buckets(spark):
+    df = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, "same").otherwise(F.md5(F.col("id").cast("string"))).alias("name"))
+    want = {r.id: i for i, r in enumerate(sorted(df.collect(), key=lambda r: (r.name, r.id)))}
+    assert {r.id: r.r for r in global_rank(df, [F.col("name"), F.col("id")], "r").collect()} == want
+    assert df.select(bucket_of(df, F.col("name"), 16).alias("b")).distinct().count() > 8
+
+
+def test_quantiles_with_a_value_that_most_rows_share(spark):
+    values = np.array([0.5] * 700 + [i / 7 for i in range(299)])
+    df = spark.createDataFrame([(float(v), None) for v in values] + [(None, None)], "a double, b double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.995, 1.0]
+    got = quantile_map(df, ["a", "b"], qs)
+    assert [got[("a", q)] for q in qs] == pytest.approx(list(np.quantile(values, qs))) and got[("b", 0.5)] is None
