@@ -232,12 +232,13 @@ def load_frozen(spark: SparkSession, base: str):
     return forest, {k: tuple(v) for k, v in params["scaler"].items()}, params["classes"]
 
 
-def retrain_clips(spark: SparkSession, base: str) -> DataFrame:
-    """Old train clips plus newly labelled clips (the test split standing in for uploads). New
-    clips whose label the frozen encoder does not know are quarantined with reason
+def retrain_clips(spark: SparkSession, base: str, wanted: tuple[str, ...] = ("cat", "dog")) -> DataFrame:
+    """Old train clips plus newly labelled clips (the test split standing in for uploads). The frozen encoder
+    holds the `wanted` classes only. New clips whose label it does not know are quarantined with reason
     'unknown_label'. The forest is refitted under the frozen scaler and saved as a new version;
     the frozen test set (test clips of known classes) is scored."""
     _, scaler, classes = load_frozen(spark, base)
+    classes = [c for c in classes if c in wanted]
     rows = clip_table(spark, base).where(F.col("label").isNotNull()).persist()
     known = F.col("label").isin(*classes)
     old = rows.where((F.col("split") == "train") & known)

@@ -3,10 +3,11 @@
 import os
 import shutil
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cairn.sources.artifacts import ArtifactStore
-from cairn.streaming import uploads
+from cairn.streaming import images, uploads
 
 
 def landing(tmp_base, small, name):
@@ -44,3 +45,24 @@ def test_artifacts_of_two_folders_do_not_mix(spark):
     assert a.save("m", params={"x": 1}) == 1 and a.save("m", params={"x": 2}) == 2 and b.save("m", params={"x": 9}) == 1
     assert a.load_params("m")["x"] == 2 and a.load_params("m", 1)["x"] == 1 and b.load_params("m")["x"] == 9
     assert b.latest("other") is None
+
+
+def test_images_are_scored_once_and_by_their_pixels(spark, tmp_base, small):
+    base = os.path.join(tmp_base, "photos")
+    os.makedirs(base)
+    table = spark.read.parquet(f"{small}/image_pixels.parquet").toPandas()
+    table.to_parquet(f"{base}/image_pixels.parquet")
+    first = {r["image_id"]: r for r in images.stream_score(spark, base).collect()}
+    jpeg = table["path"].str.lower().str.endswith(".jpg")
+    assert set(first) == set(table["image_id"][jpeg])
+    for r in first.values():
+        assert r["top1"] == r["top3"][0] and r["top1_conf"] == r["top3_conf"][0] and sum(r["top3_conf"]) <= 1 + 1e-9
+        assert list(r["top3_conf"]) == sorted(r["top3_conf"], reverse=True)
+    # A copy of an image under another id and path, and rows that were scored before, land in a second file.
+    again = table[jpeg].head(3)
+    copy = again.head(1).assign(image_id=10**9, path="elsewhere/copy.JPG")
+    pd.concat([again, copy]).to_parquet(f"{base}/image_pixels_2.parquet")
+    rows = images.stream_score(spark, base).collect()
+    second = {r["image_id"]: r for r in rows}
+    assert len(rows) == len(second) == len(first) + 1 and all(second[i] == r for i, r in first.items())
+    assert second[10**9][1:] == first[again["image_id"].iloc[0]][1:]
