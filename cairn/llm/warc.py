@@ -8,6 +8,7 @@ an earlier page has brought is archived as a revisit without the payload.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import struct
 import uuid
 from collections.abc import Iterator
@@ -47,13 +48,14 @@ def record(page_id, url, payload: bytes, digest: str, size: int, refers_to) -> b
     return head.encode() + block + b"\r\n\r\n"
 
 
-def write_archive(records: Iterator[bytes], out) -> int:
-    """Write records to an open file until it reaches ARCHIVE_BYTES; returns how many. Too few records to train on leave the dictionary out."""
+def write_archive(records: Iterator[bytes], out, archive_bytes: int = ARCHIVE_BYTES, training_bytes: int = TRAINING_BYTES) -> int:
+    """Write records to an open file until it reaches `archive_bytes`; returns how many. The others stay in `records`.
+    Too few records to train on leave the dictionary out."""
     first, size = [], 0
     for r in records:
         first.append(r)
         size += len(r)
-        if size >= TRAINING_BYTES:
+        if size >= training_bytes:
             break
     trained = None
     try:
@@ -70,7 +72,7 @@ def write_archive(records: Iterator[bytes], out) -> int:
         for r in part:
             written += out.write(pack.compress(r))
             n += 1
-            if part is records and written >= ARCHIVE_BYTES:
+            if part is records and written >= archive_bytes:
                 return n
     return n
 
@@ -112,12 +114,12 @@ def _open(path: str):
     return store, place
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES, training_bytes: int = TRAINING_BYTES) -> DataFrame:
     """Archive every page (page_id, url, html) under `folder`; returns the archives: path, records.
 
     Of pages with equal payloads of at least 100 bytes the one with the smallest page_id is stored
     and the others revisit it; a null page_id revisits too. Rows that repeat the smallest page_id are all stored.
-    Null html is an empty payload. A task that runs twice writes another file; only files of finished tasks are listed.
+    Null html is an empty payload. A task opens another archive whenever one has reached `archive_bytes`. A task that runs twice writes another file; only files of finished tasks are listed.
     """
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "utf-8").alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("bigint")})
@@ -138,17 +140,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         for r in left:
             name = f"pages-{uuid.uuid4().hex}.warc.zst"
             with store.open_output_stream(f"{place}/{name}", compression=None) as out:
-                n = write_archive(_chained(r, left), out)
+                # Unlike a generator, a chain that is dropped leaves `left` open for the next archive.
+                n = write_archive(itertools.chain([r], left), out, archive_bytes, training_bytes)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [n]})
 
     return saved(rows.select("page_id", "url", "payload", "digest", "size", "refers_to").mapInArrow(write, "path string, records bigint"), "warc-list")
 
 
-def _chained(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of the listed archives: page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload (null for revisits).
 

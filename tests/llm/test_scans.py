@@ -83,3 +83,11 @@ def test_archives_round_trip(spark, tmp_base):
         assert (r["record_type"], r["refers_to"]) == (("revisit", 2) if i in (3, 5) else ("response", None))
         assert r["payload"] == (None if i in (3, 5) else data)
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), tmp_base + "/none")).count() == 0
+
+
+def test_a_task_fills_several_archives(spark, tmp_base):
+    pages = spark.range(0, 3000, 1, 2).selectExpr("id as page_id", "concat('http://a/', id) as url", "concat(id, repeat(sha2(string(id), 256), 4)) as html")
+    archives = warc.write_archives(pages, tmp_base + "/warc", archive_bytes=20_000, training_bytes=10_000)
+    # More archives than any stage has tasks, so tasks had to go on after a full one.
+    assert archives.count() > 16 and archives.agg({"records": "sum"}).first()[0] == 3000
+    assert sorted(r["page_id"] for r in warc.read_archives(archives).select("page_id").collect()) == list(range(3000))
