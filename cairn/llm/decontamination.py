@@ -22,26 +22,44 @@ LEAST_CHARS = 20
 BLOCK_CHARS = 4_000_000
 TEXT_BLOCK = 1_000_000
 
-_FOLD = np.frombuffer(bytes(range(256)).decode("latin-1").lower().encode("latin-1", "replace"), np.uint8).copy()
-_FOLD[[9, 10, 11, 12, 13]] = 32
+
+
+def _folded(char: str) -> str:
+    if char.isspace():
+        return " "
+    return next((c for c in (char.casefold(), char.lower()) if len(c) == 1), char)
+
+
+#: Code points from here on have neither letter case nor white space.
+_FOLD_END = 0x1F000
+_FOLD = np.array([ord(_folded(chr(c))) for c in range(_FOLD_END)], np.int32)
+_BASE = 0x2545F4914F6CDD1D
 
 
 def fold(text: str) -> np.ndarray:
-    """One byte for each character; equal characters stay equal."""
-    return _FOLD[np.frombuffer(text.encode("latin-1", "replace"), np.uint8)]
+    """One code point for each character, without letter case and kind of white space."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32)
+    if len(chars) and chars.max() >= _FOLD_END:
+        return np.where(chars < _FOLD_END, _FOLD[np.minimum(chars, _FOLD_END - 1)], chars)
+    return _FOLD[chars]
 
 
 def qgrams(chars: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every q-gram. Equal hashes of different q-grams only add places to align."""
     if len(chars) < Q:
         return np.empty(0, np.uint64)
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(chars, Q)).view(np.uint64).ravel()
+    grams, width = chars.astype(np.uint64), 1
+    while width < Q:
+        grams = grams[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + grams[width:]
+        width *= 2
+    return grams
 
 
 def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int]:
     """Fewest edits that turn the passage into a part of the text, and the part's end; the passage's
     character i is only set against the text's characters i + low to i + high. It stops early, with more than `most`, once that is sure."""
     width = np.arange(low, high + 1)
-    inside = np.full(len(passage) + len(width) + 2, 256, np.int16)
+    inside = np.full(len(passage) + len(width) + 2, -1, np.int32)
     a, b = max(0, low), min(len(text), high + len(passage) + 1)
     inside[a - low : b - low] = text[a:b]
     # Start anywhere in the band, but not before or after the text.

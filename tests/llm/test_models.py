@@ -65,6 +65,17 @@ def test_planted_passages_are_found_and_clean_texts_are_not(spark):
     assert decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), nothing).count() == 0
 
 
+@pytest.mark.parametrize("first, last", [("一", "鿋"), ("а", "я"), ("α", "ω"), ("ا", "ي"), ("\U00020000", "\U00020fff")])
+def test_passages_of_other_scripts_match_only_themselves(first, last):
+    r = random.Random(5)
+    text = lambda n: "".join(chr(r.randint(ord(first), ord(last))) for _ in range(n))
+    passage, other = text(60), text(400)
+    search = decontamination.Passages([(1, passage)]).search
+    assert list(search([other, text(60)])) == []
+    assert list(search([other, other + passage.upper() + other])) == [(1, 0, 0, 400, 460)]
+    assert [f[:3] for f in search([other + passage[:20] + passage[21:50] + "x" + passage[51:] + other])] == [(0, 0, 2)]
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return piece_lattice.load_pieces(piece_lattice.default_model())
