@@ -25,6 +25,16 @@ def test_novel_strings_need_a_sensitive_context_and_no_repetition():
     assert secret_scan.secret_spans("credential application_json_content_type_1 repeats application_json_content_type_1") == []
 
 
+@pytest.mark.parametrize("key", ["qZtXvBnLwKsdRfHyMpQaGjTc", "xkqzjvwpfhgtrmbn", "QWZKXJVBPLRTMHGD"])
+def test_keys_of_letters_alone_are_found(key):
+    assert secret_scan.secret_spans(f"Authorization Bearer {key} sent") == [("novel", 21, 21 + len(key))]
+
+
+@pytest.mark.parametrize("name", ["getUserAuthenticationProvider", "internationalization", "AUTHENTICATIONREQUIRED", "Benutzerverwaltungssystem", "anticonstitutionnellement"])
+def test_long_words_and_identifiers_are_no_keys(name):
+    assert secret_scan.secret_spans(f"the token of {name} here") == []
+
+
 def test_secrets_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, f"auth {KEY}", "x"), (3, "word " * 50_000, "x")], "doc_id long, text string, secrets string")
     assert sorted((r["doc_id"] or 0, len(r["secrets"])) for r in secret_scan.find_secrets(docs).collect()) == [(0, 1), (1, 0), (2, 0), (3, 0)]
