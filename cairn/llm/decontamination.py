@@ -3,10 +3,12 @@
 A passage of m characters that appears in a text with at most k edits shares at least
 m + 1 - q (k + 1) of its q-grams with it, on diagonals at most k apart. Shared q-grams are counted in
 overlapping bands of diagonals; bands that reach the bound are aligned, and the edits decide.
+Passages too short for that are searched for as they are, between the bounds of words.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,13 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 Q = 8
+#: For passages of which Q characters would leave no bound, such as 20 characters with two edits.
+SHORT_Q = 6
 #: Edits allowed for each character of a passage.
 EDIT_RATE = 0.1
-#: Shorter passages say too little to tell a leak from common words.
+#: Shorter passages have to appear without an edit and as whole words.
 LEAST_CHARS = 20
 #: Characters of benchmark text that are searched in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 TEXT_BLOCK = 1_000_000
+#: Shared q-grams that are looked at together; texts with more are searched in smaller groups.
+MOST_HITS = 5_000_000
 
 
 
@@ -44,15 +50,16 @@ def fold(text: str) -> np.ndarray:
     return _FOLD[chars]
 
 
-def qgrams(chars: np.ndarray) -> np.ndarray:
+def qgrams(chars: np.ndarray, q: int = Q) -> np.ndarray:
     """A 64-bit hash of every q-gram. Equal hashes of different q-grams only add places to align."""
-    if len(chars) < Q:
+    if len(chars) < q:
         return np.empty(0, np.uint64)
-    grams, width = chars.astype(np.uint64), 1
-    while width < Q:
-        grams = grams[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + grams[width:]
-        width *= 2
-    return grams
+    if q == 1:
+        return chars.astype(np.uint64)
+    tail = q // 2
+    tails = qgrams(chars, tail)
+    heads = qgrams(chars, q - tail) if q % 2 else tails
+    return heads[: len(chars) - q + 1] * np.uint64(pow(_BASE, tail, 1 << 64)) + tails[q - tail :]
 
 
 def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int]:
@@ -75,16 +82,22 @@ def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int, most: in
     return int(cost[best]), len(passage) + int(width[best])
 
 
+def least_shared(size, q: int):
+    """Fewest q-grams that a passage of this size shares with a text that holds it with all allowed edits."""
+    return size + 1 - q * (np.asarray(size * EDIT_RATE).astype(int) + 1)
+
+
 class Passages:
-    """A block of passages, ready to be searched for."""
+    """A block of passages, ready to be searched for by their q-grams."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], q: int = Q):
+        self.q = q
         self.ids = [i for i, _ in items]
         self.chars = [fold(t) for _, t in items]
         sizes = np.array([len(c) for c in self.chars])
-        self.edits = np.minimum((sizes * EDIT_RATE).astype(int), np.maximum(0, (sizes - 1) // Q - 1))
-        self.bound = sizes + 1 - Q * (self.edits + 1)
-        grams = [qgrams(c) for c in self.chars]
+        self.edits = (sizes * EDIT_RATE).astype(int)
+        self.bound = least_shared(sizes, q)
+        grams = [qgrams(c, q) for c in self.chars]
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
@@ -101,12 +114,17 @@ class Passages:
         """(text number, passage number, edits, start, end) of the best place of every passage in every text."""
         chars = fold("\0".join(texts))
         ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-        grams = qgrams(chars)
+        grams = qgrams(chars, self.q)
         places = np.flatnonzero(self.seen[self._slot(grams)])
         rank = np.minimum(np.searchsorted(self.grams, grams[places]), len(self.grams) - 1)
         real = self.grams[rank] == grams[places]
         places, rank = places[real], rank[real]
         many = self.count[rank]
+        if many.sum() > MOST_HITS and len(texts) > 1:
+            half = len(texts) // 2
+            yield from self.search(texts[:half])
+            yield from ((half + t, *found) for t, *found in self.search(texts[half:]))
+            return
         hit = np.repeat(self.first[rank] - (np.cumsum(many) - many), many) + np.arange(many.sum())
         item, at = self.item[hit], self.at[hit]
         start = np.repeat(places, many) - at
@@ -135,9 +153,62 @@ class Passages:
             yield t, i, *found
 
 
+#: Scripts that put no space between words: Thai and Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = ((0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x2E80, 0x3130), (0x31F0, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0))
+_LETTER = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(_FOLD_END)] + [False])
+for _first, _end in _UNSPACED:
+    _LETTER[_first:_end] = False
+
+
+class ShortPassages:
+    """Passages that are searched for without edits and as whole words. In scripts without spaces a word may begin anywhere."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.ids = [i for i, _ in items]
+        self.by_size: dict[int, dict[int, list[int]]] = {}
+        for n, (_, text) in enumerate(items):
+            chars = fold(text)
+            self.by_size.setdefault(len(chars), {}).setdefault(int(qgrams(chars, len(chars))[0]), []).append(n)
+
+    def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text number, passage number, 0, start, end) of the first place of every passage in every text."""
+        chars = fold("\0".join(texts))
+        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        letter = _LETTER[np.minimum(chars, _FOLD_END)]
+        bounds = np.ones(len(chars) + 1, bool)
+        bounds[1:-1] = ~(letter[1:] & letter[:-1])
+        for size, passages in self.by_size.items():
+            if size > len(chars):
+                continue
+            places = np.flatnonzero(bounds[: len(chars) - size + 1] & bounds[size:])
+            grams = qgrams(chars, size)[places]
+            known = np.isin(grams, np.array(list(passages), np.uint64))
+            places, grams = places[known], grams[known]
+            text = np.searchsorted(ends, places)
+            inside = places + size <= ends[text]
+            first: dict[tuple[int, int], int] = {}
+            for t, gram, place in zip(text[inside].tolist(), grams[inside].tolist(), places[inside].tolist()):
+                first.setdefault((t, gram), place)
+            for (t, gram), place in first.items():
+                start = place - (int(ends[t - 1]) + 1 if t else 0)
+                for n in passages[gram]:
+                    yield t, n, 0, start, start + size
+
+
+def prepared(items: list[tuple[int, str]]) -> list[Passages | ShortPassages]:
+    """The searches that together find all passages."""
+    long, middle, short = [], [], []
+    for item, text in items:
+        if len(text) >= LEAST_CHARS:
+            (long if least_shared(len(text), Q) > 1 else middle).append((item, text))
+        elif text.strip():
+            short.append((item, text.strip()))
+    return [make(some) for make, some in ((Passages, long), (lambda some: Passages(some, SHORT_Q), middle), (ShortPassages, short)) if some]
+
+
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     """The passages in blocks of bounded size; the driver holds one block at a time."""
-    rows = benchmark.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).where(f"length(`{text_col}`) >= {LEAST_CHARS}").distinct()
+    rows = benchmark.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).where(F.col(text_col).isNotNull()).distinct()
     block, size = [], 0
     for item, text in rows.toLocalIterator():
         if block and size + len(text) > BLOCK_CHARS:
@@ -153,15 +224,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """Benchmark passages found in documents: doc_id, item_id, edits, start, end (its best place, in characters).
 
     One row for each document and passage with at most one edit in ten characters; letter case and the kind of white space don't count.
-    Documents without a leak, with null or empty text give no row; passages under 20 characters are not searched. Rows that repeat
-    a document repeat its result.
+    Passages under 20 characters count only without an edit and as whole words, so a passage of one common word is found in every document
+    with that word. Documents without a leak, with null or empty text give no row, nor do blank passages. Rows that repeat a document repeat its result.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = "doc_id bigint, item_id bigint, edits int, start int, end int"
 
     def searched(items):
         def search(batches):
-            passages = Passages(items)
+            searches = prepared(items)
             for b in batches:
                 ids, all_texts, row = b.column(0).to_pylist(), [t or "" for t in b.column(1).to_pylist()], 0
                 found = []
@@ -170,7 +241,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                     while stop < len(ids) and (stop == row or size + len(all_texts[stop]) <= TEXT_BLOCK):
                         size += len(all_texts[stop])
                         stop += 1
-                    found += [(ids[row + t], passages.ids[i], *rest) for t, i, *rest in passages.search(all_texts[row:stop])]
+                    found += [(ids[row + t], s.ids[i], *rest) for s in searches for t, i, *rest in s.search(all_texts[row:stop])]
                     row = stop
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
                 yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], ["doc_id", "item_id", "edits", "start", "end"])

@@ -76,6 +76,24 @@ def test_passages_of_other_scripts_match_only_themselves(first, last):
     assert [f[:3] for f in search([other + passage[:20] + passage[21:50] + "x" + passage[51:] + other])] == [(0, 0, 2)]
 
 
+@pytest.mark.parametrize("size", [20, 24, 29, 30, 32, 40, 41])
+def test_one_edit_in_ten_characters_is_allowed_at_every_length(size):
+    passage = "the quick brown fox jumps over a lazy dog"[:size]
+    # Evenly spread edits leave the fewest characters in a row.
+    chars, edits = list(passage), size // 10
+    for k in range(edits):
+        chars[(k + 1) * size // (edits + 1)] = "#"
+    (search,) = decontamination.prepared([(1, passage)])
+    assert [f[:3] for f in search.search(["0123456789" * 9, "0123456789" * 9 + "".join(chars) + "0123456789"])] == [(1, 0, edits)]
+
+
+def test_short_passages_are_found_as_whole_words(spark):
+    items = [(1, "Blue whale"), (2, "42"), (3, "東京の首都"), (4, " "), (5, ""), (6, None), (7, "blue\twhale ")]
+    docs = [(1, "a blue\nwhale, a blue whale"), (2, "blue whales 421 142"), (3, "it is 42."), (4, "日本の東京の首都です"), (5, "東京の首相"), (6, None), (7, "42")]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0, 2, 12), (1, 7, 0, 2, 12), (3, 2, 0, 6, 8), (4, 3, 0, 3, 8), (7, 2, 0, 0, 2)]
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return piece_lattice.load_pieces(piece_lattice.default_model())
