@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cairn.llm import decontamination, exact_duplicates, language_id, license_scan, near_duplicates, piece_lattice, quality_votes, secret_scan, url_filter, warc
+from cairn.llm import conversation_repair, decontamination, exact_duplicates, language_id, license_scan, near_duplicates, packing, piece_lattice, quality_votes, secret_scan, token_alignment, url_filter, warc
 from cairn.session import job_dir, read_table
 
 #: Score from which a text counts as good.
@@ -77,3 +77,23 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Component of near-duplicates of every document."""
     return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for every `conv_id` of `conversations`, also of those that have lost all turns."""
+    found = conversation_repair.repair_conversations(turns)
+    # Null ids take part in the joins as a value of their own.
+    key = F.struct("conv_id").alias("k")
+    known = conversations.select(F.col("conv_id").cast("bigint").alias("conv_id")).distinct().select(key, "conv_id")
+    made = known.join(found.conversations.select(key, "*").drop("conv_id"), "k", "left").join(conversation_repair.conversation_digests(found.turns).select(key, "sha256"), "k", "left").drop("k")
+    return made.fillna(0).select(*made.columns[:-2], F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
+
+
+def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Linked tokens of two tokenizers in every document, with corpus-wide counts of the linked pairs."""
+    return token_alignment.align_tokens(read_table(spark, base, "documents"), token_alignment.default_vocabularies()).documents
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Place of every document in token sequences of full length."""
+    return packing.pack_documents(read_table(spark, base, "documents"), packing.default_tokenizer())
