@@ -41,3 +41,9 @@ def write_text(path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def qualified(path: str) -> str:
+    """The path with its scheme; one without a scheme lies in the session's default file system."""
+    _, store, place = _at(path)
+    return store.makeQualified(place).toString()

@@ -1,7 +1,8 @@
 """From raw documents to encoded training text: filter, deduplicate, decontaminate, encode.
 
 Every stage takes (spark, docs, base) and works on all documents that the one before has kept. All but the
-last return the columns of `documents`. Documents without an id cannot be named in a decision and are kept.
+last return the columns of `documents`. Every row is judged by its own text: rows that share an id, or have none, are
+told apart, and of rows that repeat each other one stays.
 """
 
 from __future__ import annotations
@@ -14,10 +15,18 @@ from cairn.llm.store import saved
 from cairn.session import job_dir, read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in `dropped`, with their columns as they are."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+#: Number of a row within a stage, since ids may repeat.
+ROW = "_row_of_stage"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row. It is written, so no later step can number them anew."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered documents whose number is not among the `doc_id` of `dropped`, with their columns as they were."""
+    return rows.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -25,24 +34,27 @@ def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     counts, labels = quality_votes.labelled_sample(docs, read_table(spark, base, "labels"))
     if not len(labels):
         return docs
-    scored = quality_votes.quality_scores(docs, quality_votes.fit_quality(counts, labels))
-    return _without(docs, scored.where(F.col("score") < GOOD))
+    rows = _numbered(docs)
+    scored = quality_votes.quality_scores(rows, quality_votes.fit_quality(counts, labels), id_col=ROW)
+    return _without(rows, scored.where(F.col("score") < GOOD))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group with the same text apart from white space."""
-    index = exact_duplicates.DigestIndex(spark, job_dir(spark, "digest-index", fresh=True))
-    return _without(docs, exact_duplicates.exact_duplicates(docs, index).where("not kept"))
+    """One document of each group with the same text apart from white space: the longest, then the first."""
+    rows, index = _numbered(docs), exact_duplicates.DigestIndex(spark, job_dir(spark, "digest-index", fresh=True))
+    return _without(rows, exact_duplicates.exact_duplicates(rows, index, id_col=ROW).where("not kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    """The first document of each group of near-duplicates."""
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates.near_duplicates(rows, id_col=ROW).where("not kept"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return _without(docs, decontamination.benchmark_leaks(docs, read_table(spark, base, "benchmark")))
+    rows = _numbered(docs)
+    return _without(rows, decontamination.benchmark_leaks(rows, read_table(spark, base, "benchmark"), id_col=ROW).select("doc_id").distinct())
 
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
