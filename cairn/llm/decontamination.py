@@ -29,7 +29,6 @@ TEXT_BLOCK = 1_000_000
 MOST_HITS = 5_000_000
 
 
-
 def _folded(char: str) -> str:
     if char.isspace():
         return " "
@@ -97,12 +96,19 @@ class Passages:
         sizes = np.array([len(c) for c in self.chars])
         self.edits = (sizes * EDIT_RATE).astype(int)
         self.bound = least_shared(sizes, q)
+        self.step = int(self.edits.min()) + 1
+        self.longest = int((sizes + self.edits).max())
         grams = [qgrams(c, q) for c in self.chars]
-        every = np.concatenate(grams)
-        order = np.argsort(every, kind="stable")
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.at = np.concatenate([np.arange(len(g)) for g in grams])[order]
-        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
+        every, item = np.concatenate(grams), np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        at = np.concatenate([np.arange(len(g)) for g in grams])
+        # A passage may repeat a q-gram many times, as in a ruler line. Places closer than one step of the bands make one entry.
+        near = at // (self.edits[item] + 1)
+        order = np.lexsort((at, near, item, every))
+        every, item, at, near = every[order], item[order], at[order], near[order]
+        first = np.flatnonzero(np.concatenate([[True], (every[1:] != every[:-1]) | (item[1:] != item[:-1]) | (near[1:] != near[:-1])]))
+        self.weight = np.diff(np.append(first, len(every)))
+        self.item, self.low, self.high = item[first], at[first], at[first + self.weight - 1]
+        self.grams, self.first, self.count = np.unique(every[first], return_index=True, return_counts=True)
         self.bits = 20 + max(0, int(len(self.grams)) // 100_000).bit_length()
         self.seen = np.zeros(1 << self.bits, bool)
         self.seen[self._slot(self.grams)] = True
@@ -110,42 +116,86 @@ class Passages:
     def _slot(self, grams: np.ndarray) -> np.ndarray:
         return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
 
-    def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text number, passage number, edits, start, end) of the best place of every passage in every text."""
-        chars = fold("\0".join(texts))
-        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+    def _hits(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where the passages' q-grams lie: rank of the q-gram, text, first and last place. Places of one q-gram within a step are one hit."""
         grams = qgrams(chars, self.q)
         places = np.flatnonzero(self.seen[self._slot(grams)])
         rank = np.minimum(np.searchsorted(self.grams, grams[places]), len(self.grams) - 1)
         real = self.grams[rank] == grams[places]
         places, rank = places[real], rank[real]
-        many = self.count[rank]
-        if many.sum() > MOST_HITS and len(texts) > 1:
-            half = len(texts) // 2
-            yield from self.search(texts[:half])
-            yield from ((half + t, *found) for t, *found in self.search(texts[half:]))
-            return
+        text = np.searchsorted(ends, places)
+        cell = rank * (len(chars) // self.step + 1) + places // self.step
+        order = np.argsort(cell, kind="stable")
+        cell, places, rank, text = cell[order], places[order], rank[order], text[order]
+        first = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]) | (text[1:] != text[:-1])])) if len(cell) else order
+        return rank[first], text[first], places[first], places[np.append(first[1:], len(places)) - 1] if len(cell) else places
+
+    def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text number, passage number, edits, start, end) of the best place of every passage in every text."""
+        long = sum(map(len, texts)) > 2 * TEXT_BLOCK
+        if not long:
+            chars = fold("\0".join(texts))
+            ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+            rank, text, low, high = self._hits(chars, ends)
+            many = self.count[rank]
+        if long or many.sum() > MOST_HITS:
+            if len(texts) > 1:
+                half = len(texts) // 2
+                yield from self.search(texts[:half])
+                yield from ((half + t, *found) for t, *found in self.search(texts[half:]))
+                return
+            if len(texts[0]) > 4 * self.longest:
+                # What begins in the first half ends within the length of a passage after it.
+                half, both = len(texts[0]) // 2, {}
+                for shift, part in ((0, texts[0][: half + self.longest]), (half, texts[0][half:])):
+                    for _, i, edits, start, end in self.search([part]):
+                        found = (edits, start + shift, end + shift)
+                        both[i] = min(both.get(i, found), found)
+                yield from ((0, i, *found) for i, found in sorted(both.items()))
+                return
         hit = np.repeat(self.first[rank] - (np.cumsum(many) - many), many) + np.arange(many.sum())
-        item, at = self.item[hit], self.at[hit]
-        start = np.repeat(places, many) - at
-        text = np.searchsorted(ends, np.repeat(places, many))
+        text, item = np.repeat(text, many), self.item[hit]
         step = self.edits[item] + 1
+        left, right = np.repeat(low, many) - self.high[hit], np.repeat(high, many) - self.low[hit]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        solved: dict[tuple[int, bytes], tuple[int, int]] = {}
         for half in (0, 1):
             # Bands of twice the step begin at every step, so diagonals within one step lie together in one of them.
-            band = (start + step * half) // (2 * step)
+            band, other = (left + step * half) // (2 * step), (right + step * half) // (2 * step)
+            # The diagonals of a hit spread over less than two steps, so it counts in two bands at most.
+            two = np.flatnonzero(other != band)
+            bands, entry, texts_of = np.concatenate([band, other[two]]), np.concatenate([hit, hit[two]]), np.concatenate([text, text[two]])
+            items = self.item[entry]
             # Most bands hold a few chance hits. Counts of hashed bands are never too small, so they spare these the sort.
-            slot = ((band * len(self.ids) + item).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-            full = np.bincount(slot.astype(np.int64), minlength=1 << 20)[slot] >= self.bound[item]
+            slot = (((bands * len(self.ids) + items).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+            full = np.bincount(slot, self.weight[entry], 1 << 20)[slot] >= self.bound[items]
+            if not full.any():
+                continue
             # The lemma counts every q-gram of the passage once, however often the text repeats it.
-            shared = np.unique(np.stack([text[full], item[full], band[full], at[full]]), axis=1)
-            keys, n = np.unique(shared[:3], axis=1, return_counts=True)
-            for t, i, b in keys[:, n >= self.bound[keys[1]]].T.tolist():
+            lowest, entries = int(bands.min()), len(self.item)
+            span = int(bands.max()) - lowest + 1
+            shared = np.unique((texts_of[full] * span + bands[full] - lowest) * entries + entry[full])
+            entry, place = shared % entries, shared // entries
+            keys, back = np.unique(place * len(self.ids) + self.item[entry], return_inverse=True)
+            items, place = keys % len(self.ids), keys // len(self.ids)
+            enough = np.bincount(back, self.weight[entry]) >= self.bound[items]
+            for t, i, b in zip((place[enough] // span).tolist(), items[enough].tolist(), (place[enough] % span + lowest).tolist()):
                 if best.get((t, i), (1,))[0] == 0:
                     continue
                 k, begin = int(self.edits[i]), int(ends[t - 1]) + 1 if t else 0
                 low = (2 * b - half) * (k + 1) - begin
-                edits, end = aligned(self.chars[i], chars[begin : int(ends[t])], low - k, low + 2 * (k + 1) + k, k)
+                first, last, whole = low - k, low + 2 * (k + 1) + k, chars[begin : int(ends[t])]
+                # Repetitive texts show the same window again and again.
+                inner = first >= 0 and last + len(self.chars[i]) < len(whole)
+                window = (i, whole[first : last + len(self.chars[i]) + 1].tobytes()) if inner else None
+                if window in solved:
+                    edits, end = solved[window]
+                else:
+                    edits, end = aligned(self.chars[i], whole, first, last, k)
+                    end -= first
+                    if inner:
+                        solved[window] = edits, end
+                end += first
                 if edits <= k:
                     found = (edits, max(0, end - len(self.chars[i])), end)
                     best[t, i] = min(best.get((t, i), found), found)

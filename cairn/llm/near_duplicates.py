@@ -102,10 +102,12 @@ def _rare_shingle_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
     first = saved(first, "rare-shingles")
     # The largest component of a shingle is met by the others only, so its members are not paired among themselves.
     largest = first.groupBy("s", "comp").count().groupBy("s").agg(F.max_by("comp", F.struct("count", "comp")).alias("main"), F.count("*").alias("comps")).where("comps > 1")
-    minor = first.join(largest, "s").where("comp != main").select("s", F.col("id").alias("i"), F.col("comp").alias("ci"), F.col("n").alias("ni"), F.col("at").alias("ai"))
+    # Keys made for one join alone have both sides dealt out for it, so Spark can split a frequent shingle.
+    minor = (first.withColumn("k", F.struct("s")).join(largest.select(F.struct("s").alias("k"), "main"), "k").where("comp != main")
+             .select(F.struct("s", F.lit(1)).alias("k"), F.col("id").alias("i"), F.col("comp").alias("ci"), F.col("n").alias("ni"), F.col("at").alias("ai")))
     # Sets of these two sizes need so many shingles in common; what precedes the first common one may not use up the rest.
     need = F.ceil((F.col("n") + F.col("ni")) * PERCENT / (100 + PERCENT))
-    return (minor.join(first, "s").where((F.col("ci") != F.col("comp")) & (F.col("at") <= F.col("n") - need) & (F.col("ai") <= F.col("ni") - need))
+    return (minor.join(first.withColumn("k", F.struct("s", F.lit(1))), "k").where((F.col("ci") != F.col("comp")) & (F.col("at") <= F.col("n") - need) & (F.col("ai") <= F.col("ni") - need))
             .select(F.least("i", "id").alias("a"), F.greatest("i", "id").alias("b")).distinct())
 
 

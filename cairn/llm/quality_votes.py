@@ -113,8 +113,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                     [b.column(0).slice(row, len(counts)), b.column(1).slice(row, len(counts)), pa.array(some, pa.list_(pa.int32())), pa.array([c[s] for c, s in zip(counts, some)], pa.list_(pa.float32()))],
                     ["id", "label", "terms", "counts"])
 
-    # The sample has a fixed size, so it is sent to where the texts are.
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(count, "id bigint, label int, terms array<int>, counts array<float>").collect()
+    # The sample has a fixed size, so it is sent to where the texts are. Of rows that repeat an id one text is taken.
+    rows = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).mapInArrow(count, "id bigint, label int, terms array<int>, counts array<float>").collect()
     rows.sort(key=lambda r: (r["id"], r["label"], len(r["terms"])))
     counts = np.zeros((len(rows), TERMS), np.float32)
     for k, r in enumerate(rows):

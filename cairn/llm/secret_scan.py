@@ -67,11 +67,15 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    taken = [(a, b) for _, a, b in found]
+    # Spans by start, each end raised to the greatest one so far: both they and the candidates then only move on.
+    taken, last = sorted((a, b) for _, a, b in found), 0
+    ends = list(itertools.accumulate((b for _, b in taken), max))
     for m in _CANDIDATE.finditer(text):
         a, b = m.span()
         value = m[0]
-        if not _CONTEXT.search(text, max(0, a - CONTEXT_CHARS), a) or any(a < y and x < b for x, y in taken) or value.isalpha() and reads_like_words(value):
+        while last < len(taken) and ends[last] <= a:
+            last += 1
+        if last < len(taken) and taken[last][0] < b or not _CONTEXT.search(text, max(0, a - CONTEXT_CHARS), a) or value.isalpha() and reads_like_words(value):
             continue
         around = text[max(0, a - AROUND_CHARS) : a] + text[b : b + AROUND_CHARS]
         if added_bytes(value, around) >= NOVELTY * len(value):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cairn.llm.store import saved
 from cairn.session import job_dir
+from cairn.sources.shared_files import qualified
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
@@ -110,8 +112,8 @@ def read_archive(source) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _open(path: str):
-    store, place = fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
-    return store, place
+    """File system and path of a qualified path."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
 
 
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES, training_bytes: int = TRAINING_BYTES) -> DataFrame:
@@ -121,6 +123,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     and the others revisit it; a null page_id revisits too. Rows that repeat the smallest page_id are all stored.
     Null html is an empty payload. A task opens another archive whenever one has reached `archive_bytes`. A task that runs twice writes another file; only files of finished tasks are listed.
     """
+    folder = qualified(folder)
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "utf-8").alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("bigint")})
     same = (rows.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest", "size").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))

@@ -1,4 +1,4 @@
-"""The stages in order over small tables of the test data."""
+"""The stages in order over small tables of the test data, and over rows made up for the tests."""
 
 import os
 
@@ -23,3 +23,15 @@ def test_stages_of_no_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         made = stage(spark, docs, base)
         assert made.count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    shared, unique, twice = ("a text that two documents have, word for word " * 2, "nobody else has written this sentence about rivers", "one row that was delivered two times in full")
+    rows = [(0, shared), (1, shared), (1, unique), (2, twice), (2, twice), (None, "a document without a number"), (None, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.distinct_contents):
+        assert sorted(r["text"] for r in stage(spark, docs, base).collect()) == sorted({t for _, t in rows})
+    leak = spark.read.parquet(f"{base}/benchmark.parquet").first()["text"]
+    docs = spark.createDataFrame([(1, f"before {leak} after"), (1, unique)], "doc_id long, text string")
+    assert [r["text"] for r in corpus_pipeline.without_benchmarks(spark, docs, base).collect()] == [unique]

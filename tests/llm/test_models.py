@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -123,3 +124,40 @@ def test_pieces_round_trip(spark, pieces):
     made = piece_lattice.encode_pieces(docs, pieces)
     assert all(r["exact"] for r in made.collect())
     assert dict(piece_lattice.decode_pieces(made, pieces).collect()) == {i: t or "" for i, t in enumerate(ODD)}
+
+
+def test_ruler_lines_take_time_in_proportion():
+    words = " ".join(f"word{i}" for i in range(12))
+    passage = "-" * 200 + words
+    (search,) = decontamination.prepared([(1, passage), (2, "=-" * 110)])
+    start = time.process_time()
+    assert list(search.search(["-" * 3_000_000])) == []
+    text = "-" * 1_000_000 + words + "=-" * 500_000
+    assert list(search.search([text])) == [(0, 0, 0, 999_800, 999_800 + len(passage)), (0, 1, 0, 1_000_000 + len(words), 1_000_000 + len(words) + 220)]
+    assert time.process_time() - start < 60
+
+
+def fewest_edits(passage, text):
+    """Fewest edits between the passage and any part of the text."""
+    row = [0] * (len(text) + 1)
+    for n, char in enumerate(passage, 1):
+        new = [n]
+        for j, other in enumerate(text, 1):
+            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (char != other)))
+        row = new
+    return min(row)
+
+
+def test_search_agrees_with_brute_force():
+    rng = random.Random(9)
+    for _ in range(150):
+        alphabet = rng.choice(["-=", "abc ", "abcdefghijklmnop "])
+        passage = "x" + "".join(rng.choice(alphabet) for _ in range(rng.randint(40, 70))) + "x"
+        copy = list(passage)
+        for _ in range(rng.randint(0, 9)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "y", "zz"])
+        text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 90))) + "".join(copy) + "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 90)))
+        edits = fewest_edits(passage, text)
+        (search,) = decontamination.prepared([(1, passage)])
+        found = [f[2] for f in search.search([text])]
+        assert found == ([edits] if edits <= int(len(passage) * decontamination.EDIT_RATE) else []), (passage, text)

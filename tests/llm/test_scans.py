@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -35,6 +36,13 @@ def test_long_words_and_identifiers_are_no_keys(name):
     assert secret_scan.secret_spans(f"the token of {name} here") == []
 
 
+def test_texts_of_many_secrets_take_time_in_proportion():
+    text = "\n".join(f"token=abcdefgh{i} Bearer {KEY}" for i in range(1000)) + "\n" + "\n".join(f"token=abcdefgh{i}" for i in range(200_000))
+    start = time.process_time()
+    got = secret_scan.secret_spans(text)
+    assert [k for k, _, _ in got].count("assign") == 201_000 and time.process_time() - start < 30
+
+
 def test_secrets_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, f"auth {KEY}", "x"), (3, "word " * 50_000, "x")], "doc_id long, text string, secrets string")
     assert sorted((r["doc_id"] or 0, len(r["secrets"])) for r in secret_scan.find_secrets(docs).collect()) == [(0, 1), (1, 0), (2, 0), (3, 0)]
@@ -95,6 +103,11 @@ def test_archives_round_trip(spark, tmp_base):
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), tmp_base + "/none")).count() == 0
 
 
+def test_archives_lie_in_the_default_file_system(spark, tmp_base):
+    archives = warc.write_archives(spark.createDataFrame([(1, "u", "page")], "page_id long, url string, html string"), tmp_base + "/warc")
+    assert archives.first()["path"].startswith("file:/")
+
+
 def test_a_task_fills_several_archives(spark, tmp_base):
     pages = spark.range(0, 3000, 1, 2).selectExpr("id as page_id", "concat('http://a/', id) as url", "concat(id, repeat(sha2(string(id), 256), 4)) as html")
     archives = warc.write_archives(pages, tmp_base + "/warc", archive_bytes=20_000, training_bytes=10_000)
