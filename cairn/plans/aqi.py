@@ -130,27 +130,31 @@ def linear_fit_eval(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_compare(spark: SparkSession, base: str) -> DataFrame:
-    """Linear, boosted trees, forest and a 64-32 ReLU network on the same split and scaling."""
+    """Linear, boosted trees, forest and a 64-32 ReLU network on the same split and scaling.
+
+    Trees predict steps, so on few rows they are worse at the linear part of the index than a line. They are fitted on what
+    the linear model leaves over, and their prediction is added to its own.
+    """
     train, test, scaler, lin = fit_linear_job(spark, base)
-    train = train.persist()
+    line = lin.copy({lin.predictionCol: "line"})
+    rest = line.transform(train).withColumn("rest", F.col("aqi") - F.col("line")).persist()
+    lined = line.transform(test).persist()
     store = ArtifactStore.for_session(spark, base)
-    out = []
-    preds = {"linear": lin.transform(test)}
-    gbt = models.regressor("gbt", "aqi", maxDepth=5, stepSize=0.1, maxIter=60).fit(train)
-    preds["gbt"] = gbt.transform(test)
-    forest = models.regressor("forest", "aqi", numTrees=60, maxDepth=10).fit(train)
-    preds["forest"] = forest.transform(test)
-    net = models.fit_mlp_regressor(train, SCALED, "aqi")
+    preds = {"linear": lined.withColumn("prediction", F.col("line"))}
+    gbt = models.regressor("gbt", "rest", maxDepth=5, stepSize=0.1, maxIter=60).fit(rest)
+    forest = models.regressor("forest", "rest", numTrees=60, maxDepth=10).fit(rest)
+    for name, model in (("gbt", gbt), ("forest", forest)):
+        preds[name] = model.transform(lined).withColumn("prediction", F.col("prediction") + F.col("line"))
+    net = models.fit_mlp_regressor(rest, SCALED, "aqi")
     preds["mlp"] = models.mlp_predict(test, net, SCALED)
     store.save("aqi_models", models={"linear": lin, "gbt": gbt, "forest": forest},
-               params={"scaler": scaler, "mlp": [w.tolist() for w in net[0]], "mlp_y": [net[1], net[2]]})
+               params={"scaler": scaler, "trees_add_to": "linear", "mlp": [w.tolist() for w in net[0]], "mlp_y": [net[1], net[2]]})
+    out = None
     for name in ("linear", "gbt", "forest", "mlp"):
         m = metrics.regression_metrics(preds[name], "aqi", "prediction", digits=3)
-        out.append(m.select(F.lit(name).alias("model"), F.col("n").cast("long").alias("n_test"), "mae", "rmse", "r2"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+        row = m.select(F.lit(name).alias("model"), F.col("n").cast("long").alias("n_test"), "mae", "rmse", "r2")
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def tune_random(spark: SparkSession, base: str, n_iter: int = 4, seed: int = 42) -> DataFrame:
@@ -240,16 +244,20 @@ def standardised_rows(spark: SparkSession, base: str) -> DataFrame:
     return prep.scale_with(rows, scaler, "_z")
 
 
+def kmeans_labels(z: DataFrame, k: int = 5) -> DataFrame:
+    """The standardised rows with their k-means `cluster`."""
+    from cairn.operators import cluster
+
+    return cluster.kmeans(z, Z_MEASURES, k)[0]
+
+
 def kmeans_profile(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Five k-means groups of the standardised measures, profiled by size and unscaled means.
 
     The labelling is the best of several seeded runs polished until every row sits at its
     nearest centroid; the profile is one grouped aggregate (map-side combined).
     """
-    from cairn.operators import cluster
-
-    z = standardised_rows(spark, base).persist()
-    labelled, _, _ = cluster.kmeans(z, Z_MEASURES, k, seeds=tuple(range(1, 7)))
+    labelled = kmeans_labels(standardised_rows(spark, base).persist(), k)
     out = labelled.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("size"), *[F.avg(c).cast("double").alias(c) for c in AIR_VALUES])
     return out
