@@ -2,8 +2,8 @@
 
 The corpus table is read with Structured Streaming (`availableNow`): a run takes every file not
 yet seen and stops. Each micro-batch computes features only for its own clips (their blocks are
-a semi-join of the block table) and writes its scores under its batch id with overwrite, minus
-clips already scored, so replays and restarts leave each clip once.
+a semi-join of the block table) and writes its scores under its batch id with overwrite. The checkpoint
+remembers the clips that have come, so replays, restarts and repeated deliveries leave each clip once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from cairn.plans import audio_models
 from cairn.plans.audio import files
 from cairn.session import job_dir
 from cairn.sources import shared_files
-from cairn.streaming.uploads import without_scored
 
 
 def clip_stream(spark: SparkSession, base: str, file_glob: str = "audio_files*.parquet") -> DataFrame:
@@ -30,14 +29,13 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
     scored_dir = f"{root}/scores"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clips = without_scored(batch.select("clip_id").distinct(), scored_dir, batch_id, "clip_id")
-        rows = audio_models.clip_table(spark, base, clips)
+        rows = audio_models.clip_table(spark, base, batch)
         out = audio_models.score_frozen(rows, forest, scaler, classes)
         out.write.mode("overwrite").parquet(f"{scored_dir}/batch={batch_id}")
 
-    q = (clip_stream(spark, base).writeStream.foreachBatch(handle)
+    q = (clip_stream(spark, base).select("clip_id").dropDuplicates(["clip_id"]).writeStream.foreachBatch(handle)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     if not shared_files.exists(scored_dir):
         return spark.createDataFrame([], "clip_id bigint, prediction string, confidence double")
-    return spark.read.parquet(scored_dir).dropDuplicates(["clip_id"]).select("clip_id", "prediction", "confidence")
+    return spark.read.parquet(scored_dir).select("clip_id", "prediction", "confidence")

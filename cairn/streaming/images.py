@@ -1,7 +1,8 @@
 """Score photos as their rows land, with the saved fruit classifier.
 
 The image table is read with Structured Streaming (`availableNow`): a run takes every file not yet
-seen and stops. Scores of a micro-batch lie in a folder of their own, so replays and restarts leave each image once.
+seen and stops. The checkpoint remembers the images that have come, and scores of a micro-batch lie in a folder of their
+own, so replays, restarts and repeated deliveries leave each image once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from cairn.plans import images
 from cairn.session import job_dir
 from cairn.sources.artifacts import ArtifactStore
-from cairn.streaming.uploads import without_scored
 
 ARTIFACT = "fruit_classifier"
 SCORES = "image_id bigint, top1 string, top1_conf double, top3 array<string>, top3_conf array<double>"
@@ -34,13 +34,12 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
     root = job_dir(spark, "image_stream_score", base=base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        jpeg = F.coalesce(F.lower("path").endswith(".jpg"), F.lit(False))
-        new = without_scored(batch.where(jpeg).dropDuplicates(["image_id"]), f"{root}/scores", batch_id, "image_id")
-        images.top_classes(new, model, scaler, labels).write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
-        batch.where(~jpeg).select("image_id", "path", F.lit("not_jpeg").alias("reason")).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        images.top_classes(batch.where("jpeg").drop("jpeg"), model, scaler, labels).write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
+        batch.where("not jpeg").select("image_id", "path", F.lit("not_jpeg").alias("reason")).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
 
     landed = (spark.readStream.schema(images.pixels_table(spark, base).schema).option("pathGlobFilter", "image_pixels*.parquet")
               .option("maxFilesPerTrigger", 16).parquet(base))
-    query = (landed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    jpeg = F.coalesce(F.lower("path").endswith(".jpg"), F.lit(False))
+    query = (landed.withColumn("jpeg", jpeg).dropDuplicates(["image_id", "jpeg"]).writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema(SCORES).parquet(f"{root}/scores").drop("batch")

@@ -1,9 +1,11 @@
 """Streams over landed upload files: scoring with the frozen model, and one refit per batch.
 
 Both read the landing folder with Structured Streaming (`availableNow`), so a run processes
-every file not yet seen and stops. The checkpoint records which files were processed; each
+every file not yet seen and stops. The checkpoint records which files were processed and, where rows
+are scored, the ids that have come: an upload that is delivered again in any later file changes nothing. Each
 micro-batch writes its output under its batch id with overwrite, so a replay after a failure
-rewrites the same folder instead of adding rows.
+rewrites the same folder instead of adding rows. Streams over very many ids should keep them in RocksDB
+(`spark.sql.streaming.stateStore.providerClass`).
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from cairn.functions.core import MEASURES
 from cairn.operators import prep
 from cairn.plans import aqi, uploads
-from cairn.sources import shared_files
 from cairn.sources.artifacts import ArtifactStore
 from cairn.session import job_dir
 
@@ -30,14 +31,6 @@ def upload_stream(spark: SparkSession, landing: str, file_glob: str = "retrain_u
             .option("maxFilesPerTrigger", 16).parquet(landing))
 
 
-def without_scored(rows: DataFrame, scored_dir: str, batch_id: int, key: str) -> DataFrame:
-    """Rows whose key no other micro-batch has scored. This one's own folder does not count, since a replay writes it anew."""
-    others = [f"{scored_dir}/{x}" for x in shared_files.names(scored_dir) if x.startswith("batch=") and x != f"batch={batch_id}"]
-    if not others:
-        return rows
-    return rows.join(rows.sparkSession.read.parquet(*others).select(key), key, "left_anti")
-
-
 def stream_score(spark: SparkSession, base: str) -> DataFrame:
     """Score accepted uploads as their files land, with the frozen linear model; rejected rows
     go to a quarantine folder. Each upload id is scored once across batches and restarts."""
@@ -54,19 +47,15 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         v = uploads.validate(batch)
-        scored_dir = f"{root}/scores"
-        new = without_scored(v.where("accepted"), scored_dir, batch_id, "upload_id")
-        out = prep.scale_with(new, scaler, "_s").select("upload_id", "aqi", pred.alias("aqi_pred"))
-        out.write.mode("overwrite").parquet(f"{scored_dir}/batch={batch_id}")
+        out = prep.scale_with(v.where("accepted"), scaler, "_s").select("upload_id", "aqi", pred.alias("aqi_pred"))
+        out.write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
         v.where(~F.col("accepted")).select("upload_id", "batch_id", "received_at", "reason").write.mode(
             "overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
 
-    q = (upload_stream(spark, base).writeStream.foreachBatch(handle)
+    q = (upload_stream(spark, base).dropDuplicates(["upload_id"]).writeStream.foreachBatch(handle)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    scores = spark.read.parquet(f"{root}/scores")
-    # A replayed micro-batch overwrites its own folder; an id appears in one folder only.
-    return scores.dropDuplicates(["upload_id"]).select("upload_id", "aqi", "aqi_pred")
+    return spark.read.schema("upload_id bigint, aqi double, aqi_pred double").parquet(f"{root}/scores").drop("batch")
 
 
 def retrain_batches(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +75,10 @@ def retrain_batches(spark: SparkSession, base: str) -> DataFrame:
     q = (upload_stream(spark, base).writeStream.foreachBatch(handle)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    versions, test, scaler = uploads.versions_table(spark, base, spark.read.parquet(f"{root}/accepted").drop("part"))
+    # An upload that is delivered again, in whichever file, is one training row: that of its first batch.
+    accepted = spark.read.parquet(f"{root}/accepted").drop("part")
+    first = accepted.groupBy("upload_id").agg(F.min_by(F.struct(*accepted.columns), F.struct("received_at", "batch_id")).alias("r")).select("r.*")
+    versions, test, scaler = uploads.versions_table(spark, base, first)
     for bid, ver, n_train, beta in versions:
         name = f"aqi_linear_retrained/{bid}"
         if store.latest(name) is None or store.load_params(name)["n_train"] != n_train:

@@ -17,13 +17,22 @@ def landing(tmp_base, small, name):
     return base
 
 
-def test_a_replayed_batch_keeps_its_scores(spark, tmp_base):
-    scored = tmp_base + "/scores"
-    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "upload_id long")
-    for batch_id, ids in ((0, (1, 2, 3)), (1, (3, 4)), (1, (3, 4)), (0, (1, 2, 3))):
-        uploads.without_scored(rows(*ids), scored, batch_id, "upload_id").write.mode("overwrite").parquet(f"{scored}/batch={batch_id}")
-    got = [r["upload_id"] for r in spark.read.parquet(scored).collect()]
-    assert set(got) == {1, 2, 3, 4}
+def test_uploads_delivered_again_change_nothing(spark, tmp_base, small):
+    base = landing(tmp_base, small, "again")
+    shutil.copy(f"{small}/retrain_uploads.parquet", base)
+    scores, versions = sorted(uploads.stream_score(spark, base).collect()), sorted(uploads.retrain_batches(spark, base).collect())
+    assert len({r["upload_id"] for r in scores}) == len(scores) > 0
+    # The same uploads in another file, and one new row.
+    table = spark.read.parquet(f"{small}/retrain_uploads.parquet").toPandas()
+    table.to_parquet(f"{base}/retrain_uploads_2.parquet", coerce_timestamps="us")
+    assert sorted(uploads.stream_score(spark, base).collect()) == scores
+    assert sorted(uploads.retrain_batches(spark, base).collect()) == versions
+    new = table[table["upload_id"] == scores[0]["upload_id"]].head(1).assign(upload_id=10**9)
+    pd.concat([new, new]).to_parquet(f"{base}/retrain_uploads_3.parquet", coerce_timestamps="us")
+    again = uploads.stream_score(spark, base).collect()
+    assert len(again) == len(scores) + 1 and sorted(r for r in again if r["upload_id"] != 10**9) == scores
+    more = uploads.retrain_batches(spark, base).collect()
+    assert max(r["n_train"] for r in more) == max(r["n_train"] for r in versions) + 1
 
 
 def test_versions_do_not_depend_on_how_files_arrive(spark, tmp_base, small):
