@@ -24,36 +24,22 @@ from pyspark.sql.functions import pandas_udf
 # ----------------------------------------------------------------------------------------------
 
 
-def hz_to_mel(f):
-    """Slaney mel scale: linear below 1 kHz (200/3 Hz per mel), logarithmic above."""
-    f = np.asarray(f, dtype=np.float64)
-    f_sp, min_log_hz = 200.0 / 3, 1000.0
-    min_log_mel, logstep = min_log_hz / f_sp, math.log(6.4) / 27.0
-    return np.where(f >= min_log_hz, min_log_mel + np.log(np.maximum(f, 1e-12) / min_log_hz) / logstep, f / f_sp)
+#: The mel scale has 15 steps of equal width up to 1000 Hz; beyond, 27 steps multiply the frequency by 6.4.
+_EVEN_MELS, _EVEN_HZ, _STEPS, _FACTOR = 15, 1000.0, 27, 6.4
 
 
-def mel_to_hz(m):
-    m = np.asarray(m, dtype=np.float64)
-    f_sp, min_log_hz = 200.0 / 3, 1000.0
-    min_log_mel, logstep = min_log_hz / f_sp, math.log(6.4) / 27.0
-    return np.where(m >= min_log_mel, min_log_hz * np.exp(logstep * (m - min_log_mel)), f_sp * m)
+def mel_edges(top_hz: float, n: int) -> np.ndarray:
+    """`n` frequencies from 0 to `top_hz` that are evenly spaced on the mel scale."""
+    beyond = max(0.0, math.log(top_hz / _EVEN_HZ, _FACTOR) * _STEPS)
+    mels = np.linspace(0, min(top_hz / _EVEN_HZ, 1.0) * _EVEN_MELS + beyond, n)
+    return np.minimum(mels / _EVEN_MELS, 1.0) * _EVEN_HZ * _FACTOR ** (np.maximum(mels - _EVEN_MELS, 0) / _STEPS)
 
 
 @functools.lru_cache(maxsize=64)
 def mel_filters(sr: int, n_fft: int, n_mels: int) -> np.ndarray:
-    """Triangular filters between mel-spaced edges from 0 Hz to Nyquist, each scaled to unit
-    area in Hz (n_mels x (n_fft/2 + 1))."""
-    freqs = np.linspace(0, sr / 2.0, 1 + n_fft // 2)
-    edges = mel_to_hz(np.linspace(hz_to_mel(0.0), hz_to_mel(sr / 2.0), n_mels + 2))
-    widths = np.diff(edges)
-    ramps = edges[:, None] - freqs[None, :]
-    w = np.zeros((n_mels, len(freqs)))
-    for i in range(n_mels):
-        lower = -ramps[i] / widths[i]
-        upper = ramps[i + 2] / widths[i + 1]
-        w[i] = np.maximum(0.0, np.minimum(lower, upper))
-    w *= (2.0 / (edges[2:n_mels + 2] - edges[:n_mels]))[:, None]
-    return w
+    """Triangles of unit area in Hz over the FFT's frequencies, one row each; a triangle reaches from the peak before to the one after."""
+    hz, edges = np.fft.rfftfreq(n_fft, 1 / sr), mel_edges(sr / 2, n_mels + 2)
+    return np.stack([np.interp(hz, (low, peak, high), (0, 2 / (high - low), 0)) for low, peak, high in zip(edges, edges[1:], edges[2:])])
 
 
 @functools.lru_cache(maxsize=16)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -345,49 +347,23 @@ def shape_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _betacf(a, b, x):
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > 1e-300 else 1e-300
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > 1e-300 else 1e-300
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < 3e-16:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b) by continued fraction."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1 - x)
-    bt = math.exp(lbt)
-    if x < (a + 1) / (a + b + 2):
-        return bt * _betacf(a, b, x) / a
-    return 1.0 - bt * _betacf(b, a, 1 - x) / b
-
-
 def f_sf(f: float, d1: float, d2: float) -> float:
-    """Upper tail of the F distribution."""
+    """Upper tail of the F distribution: the part of the beta density with halves of d2 and d1 that lies below x = d2 / (d2 + d1 f).
+
+    With t = x exp(-v / a) the integral runs over all positive v and falls off like exp(-v). The trapezoid rule on
+    v = exp(s - exp(-s)), whose ends vanish doubly exponentially, gives it to about twelve digits.
+    """
     if f is None:
         return None
     if f <= 0:
         return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    a, b, log_x = d2 / 2, d1 / 2, -math.log1p(d1 * f / d2)
+    s, step = np.linspace(-5, 8, 5001, retstep=True)
+    v = np.exp(s - np.exp(-s))
+    logs = -v + (b - 1) * np.log(-np.expm1(log_x - v / a)) + np.log(v * (1 + np.exp(-s)))
+    top = logs.max()
+    area = math.log(np.exp(logs - top).sum() * step) + top
+    return min(1.0, math.exp(a * log_x - math.log(a) + area + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)))
 
 
 def anova_oneway(df: DataFrame, features: list[str], group: str) -> DataFrame:

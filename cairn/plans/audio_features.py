@@ -147,7 +147,7 @@ def onset_envelope(spark: SparkSession, base: str) -> DataFrame:
 
 
 def onset_segments(spark: SparkSession, base: str) -> DataFrame:
-    """Per clip, segments between consecutive onsets (the last one to the clip end) lasting at
+    """Per clip, segments between its start, its onsets and its end that last at
     least 0.2 s: (clip_id, seg_no, start_s, end_s, start_sample, end_sample) at the clip's rate.
 
     A frame is an onset when its envelope is at least the mean of the frames 0.1 s around it plus
@@ -166,7 +166,9 @@ def onset_segments(spark: SparkSession, base: str) -> DataFrame:
     info = files(spark, base).select("clip_id", "sample_rate", (F.col("n_samples") / F.col("sample_rate")).alias("duration"))
     ws = Window.partitionBy("clip_id").orderBy("onset")
     t = (F.col("onset") * ONSET_HOP / COMMON_RATE).cast("double")
-    seg = onsets.join(info, "clip_id").select(
+    # The start of a clip is a cut point like any onset, so a clip without onsets is one segment.
+    cuts = onsets.unionByName(info.select("clip_id", F.lit(0).cast(onsets.schema["onset"].dataType).alias("onset"))).distinct()
+    seg = cuts.join(info, "clip_id").select(
         "clip_id", "sample_rate", t.alias("start_s"), F.coalesce(F.lead(t).over(ws), F.col("duration")).alias("end_s"))
     seg = seg.where((F.col("end_s") - F.col("start_s")) >= MIN_SEGMENT_S)
     return seg.select(
@@ -212,7 +214,7 @@ def media_to_dataset(spark: SparkSession, base: str) -> DataFrame:
     owned = both.select("clip_id", "t", "rms", "mfcc", F.last("seg_no", ignorenulls=True).over(w).alias("seg"),
                         F.last("end_s", ignorenulls=True).over(w).alias("seg_end"))
     owned = owned.where(F.col("rms").isNotNull() & F.col("seg").isNotNull() & (F.col("t") < F.col("seg_end")))
-    key = (F.col("clip_id") * 100_000 + F.col("seg")).alias("segment_key")
+    key = F.concat_ws("_", "clip_id", "seg").alias("segment_key")
     # Materialised once: loudness, percentiles, MFCC means and the split all read it.
     per = owned.select("clip_id", F.col("seg").alias("seg_no"), key, "rms", "mfcc").persist()
     loud = per.groupBy("clip_id", "seg_no").agg(F.avg("rms").alias("rms_mean"))
@@ -226,7 +228,7 @@ def media_to_dataset(spark: SparkSession, base: str) -> DataFrame:
     j = seg.withColumn("sec", F.floor("mid").cast("long")).join(keyed, ["clip_id", "sec"], "inner").where(
         (F.col("start_time") <= F.col("mid")) & (F.col("mid") <= F.col("end_time")) & F.col("label").isNotNull())
     lab = j.groupBy("clip_id", "seg_no").agg(F.min_by("label", "ann_pos").alias("label"))
-    rows = seg.join(lab, ["clip_id", "seg_no"]).withColumn("segment_key", F.col("clip_id") * 100_000 + F.col("seg_no")).persist()
+    rows = seg.join(lab, ["clip_id", "seg_no"]).withColumn("segment_key", F.concat_ws("_", "clip_id", "seg_no")).persist()
     split = sampling.split_stratified(rows, "segment_key", "label", 0.2)
     out = split.join(mf, "segment_key").select("clip_id", "seg_no", "start_s", "end_s", "label", "split", "rms_mean", "mfcc_mean")
     path = job_dir(spark, "audio_segment_dataset", fresh=True)

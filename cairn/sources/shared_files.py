@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +50,14 @@ def qualified(path: str) -> str:
     """The path with its scheme; one without a scheme lies in the session's default file system."""
     _, store, place = _at(path)
     return store.makeQualified(place).toString()
+
+
+def size(path: str) -> int:
+    """Bytes of a file."""
+    _, store, place = _at(path)
+    return store.getFileStatus(place).getLen()
+
+
+def task_store(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path for use within a task; `path` must be qualified."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
