@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.core import AIR_VALUES, MEASURES, u
 from cairn.functions.ranking import quantile_map
-from cairn.operators import attributions, metrics, models, prep, sampling, stats
+from cairn.operators import attributions, metrics, models, prep, sampling, stats, stl
 from cairn.plans.air import CURRENT_SQL, current_readings
 from cairn.sources.artifacts import ArtifactStore
 from cairn.sources.sinks import write_parquet_zstd
@@ -386,35 +386,7 @@ PERIOD = 24
 
 def stl_decompose(spark: SparkSession, base: str, period: int = PERIOD) -> DataFrame:
     """Trend, daily season and residual of every observed hour of each city."""
-    return decompose(city_hourly_aqi(spark, base), period)
-
-
-def decompose(series: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Additive decomposition of the hourly series (city, ts, y).
-
-    Missing hours are interpolated first, so gaps leave the trend defined. Trend: centred 2 x `period` moving average;
-    the first and last half period take the nearest trend value, and a series shorter than that its mean. Seasonal: mean
-    detrended value of the observed hours of the cycle, centred to sum zero; residual: the rest.
-    """
-    s = series.withColumn("h", F.floor(F.unix_seconds("ts") / 3600))
-    hours = s.groupBy("city").agg(F.explode(F.sequence(F.min("h"), F.max("h"))).alias("h"))
-    order = Window.partitionBy("city").orderBy("h")
-    # Both run from an end to the current row, which takes one pass; a frame that runs on to the end would be read anew for every row.
-    before = order.rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("city").orderBy(F.desc("h")).rowsBetween(Window.unboundedPreceding, 0)
-    seen = F.when(F.col("y").isNotNull(), F.struct("h", "y"))
-    g = hours.join(s, ["city", "h"], "left").withColumns({"a": F.last(seen, True).over(before), "b": F.last(seen, True).over(after)})
-    part = (F.col("h") - F.col("a.h")) / F.greatest(F.col("b.h") - F.col("a.h"), F.lit(1))
-    g = g.withColumn("f", F.col("a.y") + part * (F.col("b.y") - F.col("a.y")))
-    half = period // 2
-    inner, wide = order.rowsBetween(-(half - 1), half - 1), order.rowsBetween(-half, half)
-    g = g.withColumn("m", F.when(F.count("f").over(wide) == period + 1, (F.sum("f").over(inner) + F.sum("f").over(wide)) / (2 * period)))
-    trend = F.coalesce("m", F.last("m", True).over(after), F.last("m", True).over(before), F.avg("f").over(Window.partitionBy("city")))
-    t = g.withColumn("trend", trend).where("y is not null").withColumn("phase", F.pmod("h", F.lit(period)))
-    season = t.groupBy("city", "phase").agg(F.avg(F.col("y") - F.col("trend")).alias("s0"))
-    season = season.select("city", "phase", (F.col("s0") - F.avg("s0").over(Window.partitionBy("city"))).alias("seasonal"))
-    return t.join(season, ["city", "phase"]).select(
-        "city", "ts", F.col("y").alias("observed"), "trend", "seasonal", (F.col("y") - F.col("trend") - F.col("seasonal")).alias("resid"))
+    return stl.decompose(city_hourly_aqi(spark, base), "city", "ts", "y", period)
 
 
 # ----------------------------------------------------------------------------------------------

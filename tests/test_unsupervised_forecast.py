@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cairn.functions.core import MEASURES
+from cairn.operators import stl
 from cairn.plans import aqi
 from cairn.plans.air import CURRENT_SQL
 from helpers import duck_rows
@@ -61,11 +62,22 @@ def test_decomposition_recovers_planted_trend_and_cycle(spark):
         if h % 7 not in (2, 5):
             rows.append(("A", start + dt.timedelta(hours=h), 50 + 0.05 * h + 10 * math.sin(2 * math.pi * h / 24)))
     rows += [("B", start, 3.0), ("B", start + dt.timedelta(hours=5), 5.0)]
-    got = aqi.decompose(spark.createDataFrame(rows, "city string, ts timestamp, y double")).collect()
+    got = stl.decompose(spark.createDataFrame(rows, "city string, ts timestamp, y double"), "city", "ts", "y", 24).collect()
     assert len(got) == len(rows) and all(r["trend"] is not None and r["seasonal"] is not None for r in got)
     for r in got:
         assert abs(r["trend"] + r["seasonal"] + r["resid"] - r["observed"]) < 1e-9
         if r["city"] == "A":
             h = (r["ts"] - start).total_seconds() / 3600
             assert abs(r["trend"] - 50 - 0.05 * h) < 1.5
-            assert abs(r["seasonal"] - 10 * math.sin(2 * math.pi * h / 24)) < 1.5
\ No newline at end of file
+            assert abs(r["seasonal"] - 10 * math.sin(2 * math.pi * h / 24)) < 1.5
+
+
+def test_a_season_that_changes_is_followed():
+    h = np.arange(24 * 60)
+    season, trend = (5 + h / 200) * np.sin(2 * np.pi * h / 24), 40 + 10 * np.sin(2 * np.pi * h / 1440)
+    noise = np.random.default_rng(1).normal(0, 0.5, len(h))
+    found_trend, found_season = stl.stl(trend + season + noise, 24)
+    inner = slice(48, -48)
+    assert np.abs(found_season - season)[inner].max() < 1 and np.abs(found_trend - trend)[inner].max() < 1
+    # A straight line stays as it is.
+    assert np.allclose(stl.local_lines(3.0 * h[:50] + 1, 9, ahead=1), 3.0 * np.arange(-1, 51) + 1)
