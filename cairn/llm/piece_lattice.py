@@ -32,10 +32,16 @@ _WORDS_AND_SIGNS = rf" *{_LETTER}+| *{_SIGN}+| +"
 
 
 def load_pieces(path: str) -> list[tuple[str, float, str]]:
-    """Text, score and kind (normal, byte or other) of every piece of a model file, by id."""
+    """Text, score and kind (normal, byte or other) of every piece of a model file, by id.
+
+    Scores of a unigram model are log probabilities. Those of a merge (BPE) model only rank the pieces, 0, -1, -2 and so on; a piece then
+    gets the log probability that its rank has by Zipf's law, so that sums of scores compare segmentations in a sensible way.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     other = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
-    return [(model.id_to_piece(i), model.get_score(i), "byte" if model.is_byte(i) else "other" if other(i) else "normal") for i in range(len(model))]
+    ranked = all(model.get_score(i).is_integer() for i in range(len(model)))
+    score = lambda i: -math.log(2 - model.get_score(i)) if ranked and not other(i) and not model.is_byte(i) else model.get_score(i)
+    return [(model.id_to_piece(i), score(i), "byte" if model.is_byte(i) else "other" if other(i) else "normal") for i in range(len(model))]
 
 
 def default_model() -> str:
@@ -47,7 +53,9 @@ class PieceLattice:
     """Segments texts with a table of pieces. A space stands for itself; the mark that vocabularies use for it is ordinary text."""
 
     def __init__(self, table: list[tuple[str, float, str]]):
-        self.pieces = {p.replace("▁", " "): (i, s) for i, (p, s, kind) in enumerate(table) if kind == "normal"}
+        # Multiples of a power of two add up without rounding, so equal segmentations stay equal and the search need not look at all of them.
+        exact = lambda s: round(s * 65536) / 65536
+        self.pieces = {p.replace("▁", " "): (i, exact(s)) for i, (p, s, kind) in enumerate(table) if kind == "normal"}
         self.byte_ids = [i for i, (_, _, kind) in enumerate(table) if kind == "byte"]
         self.bytes = [bytes([self.byte_ids.index(i)]) if kind == "byte" else p.replace("▁", " ").encode() if kind == "normal" else b"" for i, (p, _, kind) in enumerate(table)]
         self.longest = max(map(len, self.pieces))
