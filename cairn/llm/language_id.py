@@ -25,7 +25,7 @@ UNKNOWN = "und"
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """Dictionary of every label in the documents. Each is bounded in size; labels should be a closed set, as languages are."""
-    ids = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(lang_col).cast("string").alias("language")).where("id is not null and language is not null").distinct()
+    ids = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(lang_col).cast("string").alias("language")).where("id is not null and language is not null")
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id"))
     chosen = ids.withColumn("place", place).where(F.col("place") <= MAX_TEXTS)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -35,7 +35,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     part = F.substring("text", start.cast("int"), F.lit(size))
     found: dict[str, list[tuple[int, str]]] = {}
     # Of rows that repeat an id one text is taken.
-    for r in texts.join(F.broadcast(chosen), "id").groupBy("language", "place").agg(F.min(part).alias("text")).where("text is not null").collect():
+    for r in texts.join(F.broadcast(chosen), "id").groupBy("language", "id").agg(F.min("place").alias("place"), F.min(part).alias("text")).where("text is not null").collect():
         found.setdefault(r["language"], []).append((r["place"], r["text"]))
     # Zstandard favours the end of a dictionary, so the first texts come last.
     return {k: "\n".join(t for _, t in sorted(v, reverse=True)).lower().encode()[-DICTIONARY_BYTES:] for k, v in sorted(found.items())}
