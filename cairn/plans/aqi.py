@@ -129,6 +129,15 @@ def linear_fit_eval(spark: SparkSession, base: str) -> DataFrame:
     return m.select(F.lit(n_train).cast("long").alias("n_train"), F.col("n").cast("long").alias("n_test"), "mae", "rmse", "r2")
 
 
+BOOSTED = {"maxDepth": 5, "stepSize": 0.1, "maxIter": 60}
+
+
+def with_line(rows: DataFrame, linear) -> DataFrame:
+    """Scaled `rows` with the linear model's prediction `line` and what it leaves of the index, `rest`."""
+    lined = linear.copy({linear.predictionCol: "line"}).transform(rows)
+    return lined.withColumn("rest", F.col("aqi") - F.col("line"))
+
+
 def model_compare(spark: SparkSession, base: str) -> DataFrame:
     """Linear, boosted trees, forest and a 64-32 ReLU network on the same split and scaling.
 
@@ -136,12 +145,11 @@ def model_compare(spark: SparkSession, base: str) -> DataFrame:
     the linear model leaves over, and their prediction is added to its own.
     """
     train, test, scaler, lin = fit_linear_job(spark, base)
-    line = lin.copy({lin.predictionCol: "line"})
-    rest = line.transform(train).withColumn("rest", F.col("aqi") - F.col("line")).persist()
-    lined = line.transform(test).persist()
+    rest = with_line(train, lin).persist()
+    lined = with_line(test, lin).persist()
     store = ArtifactStore.for_session(spark, base)
     preds = {"linear": lined.withColumn("prediction", F.col("line"))}
-    gbt = models.regressor("gbt", "rest", maxDepth=5, stepSize=0.1, maxIter=60).fit(rest)
+    gbt = models.regressor("gbt", "rest", **BOOSTED).fit(rest)
     forest = models.regressor("forest", "rest", numTrees=60, maxDepth=10).fit(rest)
     for name, model in (("gbt", gbt), ("forest", forest)):
         preds[name] = model.transform(lined).withColumn("prediction", F.col("prediction") + F.col("line"))
@@ -365,14 +373,22 @@ def calendar_fit(series: DataFrame) -> DataFrame:
     return coefs.join(moments.select("city", "last_ts"), "city")
 
 
+def calendar_value() -> F.Column:
+    """The fitted calendar model's value at `ts`, from the columns of `calendar_fit`."""
+    cal = _calendar()
+    return F.col("b0") + F.col("b_hour") * cal["hour"] + F.col("b_day") * cal["day"] + F.col("b_month") * cal["month"]
+
+
+def calendar_ahead(series: DataFrame, hours: int) -> DataFrame:
+    """(city, ts, forecast) for the `hours` hours after the last one of each city's `series`."""
+    grid = calendar_fit(series).select("*", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("k")).withColumn(
+        "ts", F.col("last_ts") + F.make_dt_interval(F.lit(0), F.col("k")))
+    return grid.select("city", "ts", calendar_value().alias("forecast"))
+
+
 def forecast_calendar(spark: SparkSession, base: str, hours: int = FORECAST_HOURS) -> DataFrame:
     """Fitted calendar model of each city scored on the `hours` hours after its last series hour."""
-    fit = calendar_fit(city_hourly_aqi(spark, base))
-    grid = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("k")).withColumn(
-        "ts", F.col("last_ts") + F.make_dt_interval(F.lit(0), F.col("k")))
-    cal = _calendar()
-    pred = F.col("b0") + F.col("b_hour") * cal["hour"] + F.col("b_day") * cal["day"] + F.col("b_month") * cal["month"]
-    return grid.select("city", "ts", pred.alias("forecast"))
+    return calendar_ahead(city_hourly_aqi(spark, base), hours)
 
 
 # ----------------------------------------------------------------------------------------------
