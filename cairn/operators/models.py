@@ -2,7 +2,7 @@
 
 Features arrive as named double columns; `assemble` packs them into the `features` vector that
 MLlib stages expect. Models that MLlib does not have are written as distributed aggregates:
-the network regressor averages per-partition numpy updates each round; the k-NN vote and the
+the network regressor sums gradients over all partitions in each step; the k-NN vote and the
 linear discriminant are joins and small solves.
 """
 
@@ -88,8 +88,8 @@ def classifier(name: str, label: str = "label", features: str = "features", seed
 
 
 # --------------------------------------------------------------------------------------------
-# Network regressor: two ReLU hidden layers, trained by per-partition Adam steps whose weights
-# are averaged each round (parameter averaging). Each round is one Spark job over the table.
+# Network regressor: two ReLU hidden layers, trained by quasi-Newton steps on the gradient of all
+# rows. Each step is one Spark job over the table.
 # --------------------------------------------------------------------------------------------
 
 
@@ -125,50 +125,66 @@ def _grads(ws, x, y):
     return gs
 
 
-def fit_mlp_regressor(train: DataFrame, features: list[str], label: str, hidden=(64, 32), rounds: int = 20,
-                      local_epochs: int = 3, batch: int = 256, lr: float = 3e-3, seed: int = 42):
-    """Fit the network; returns (weights, y_mean, y_std). Only weights travel to executors."""
-    spark = train.sparkSession
-    st = train.agg(F.avg(label).alias("m"), F.stddev_pop(label).alias("s")).first()
+def _newton_step(steps: list[np.ndarray], changes: list[np.ndarray], gradient: np.ndarray) -> np.ndarray:
+    """Quasi-Newton (BFGS) step for a gradient, from the latest steps and the changes of the gradient that they made."""
+    if not steps:
+        return -gradient / max(1.0, np.linalg.norm(gradient))
+    s, y = np.stack(steps, 1), np.stack(changes, 1)
+    products = s.T @ y
+    scale = products[-1, -1] / (y[:, -1] @ y[:, -1])
+    along_s, along_y = s.T @ gradient, y.T @ gradient
+    upper = np.triu(products)
+    a = np.linalg.solve(upper, along_s)
+    c = np.linalg.solve(upper.T, np.diag(products) * a + scale * (y.T @ (y @ a) - along_y))
+    return -(scale * gradient + s @ c - scale * (y @ a))
+
+
+def fit_mlp_regressor(train: DataFrame, features: list[str], label: str, hidden=(64, 32), passes: int = 120, seed: int = 42):
+    """Fit the network; returns (weights, y_mean, y_std).
+
+    Every pass over the rows sums their gradients where they are, so the fit is the same however the rows are partitioned, up to
+    rounding. The driver holds a few sets of weights. The fit ends after `passes`, or once no step lowers the error noticeably.
+    """
+    st = train.agg(F.avg(label).alias("m"), F.stddev_pop(label).alias("s"), F.count(label).alias("n")).first()
     y_m, y_s = float(st["m"]), float(st["s"] or 1.0)
-    sizes = [len(features), *hidden, 1]
-    ws = _init_weights(sizes, np.random.default_rng(seed))
-    data = train.select(*[F.col(c).cast("double") for c in features], ((F.col(label) - y_m) / y_s).alias("_y"))
-    # By value, so that a recomputed task sees the same rows.
-    data = data.repartition(*features).persist()
-    shapes = [w.shape for w in ws]
-    ends = np.cumsum([w.size for w in ws])[:-1]
-    for rnd in range(rounds):
-        step_lr = lr * (0.5 ** (rnd // 10))
-
-        def train_part(batches, start=ws, rnd=rnd, step_lr=step_lr):
-            """Adam steps over one Arrow batch after another; yields the final weights times the rows seen."""
-            w = [p.copy() for p in start]
-            m, v = ([np.zeros_like(p) for p in w] for _ in range(2))
-            t = rows = 0
+    start = _init_weights([len(features), *hidden, 1], np.random.default_rng(seed))
+    shapes, ends = [w.shape for w in start], np.cumsum([w.size for w in start])[:-1]
+    data = train.where(F.col(label).isNotNull()).select(*[F.col(c).cast("double") for c in features], ((F.col(label) - y_m) / y_s).alias("_y")).persist()
+
+    def error(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        """Mean squared error of all rows, and its gradient."""
+        def sums(batches):
+            ws = [p.reshape(shape) for p, shape in zip(np.split(flat, ends), shapes)]
+            total = np.zeros(len(flat) + 1)
             for pdf in batches:
                 x, y = pdf[features].to_numpy(dtype=float), pdf["_y"].to_numpy(dtype=float)
-                order = np.random.default_rng(seed + rnd * 7919 + len(y))
-                rows += len(y)
-                for _ in range(local_epochs):
-                    idx = order.permutation(len(y))
-                    for s0 in range(0, len(y), batch):
-                        b = idx[s0:s0 + batch]
-                        t += 1
-                        for i, g in enumerate(_grads(w, x[b], y[b])):
-                            m[i] = 0.9 * m[i] + 0.1 * g
-                            v[i] = 0.999 * v[i] + 0.001 * g**2
-                            w[i] = w[i] - step_lr * (m[i] / (1 - 0.9**t)) / (np.sqrt(v[i] / (1 - 0.999**t)) + 1e-8)
-            if rows:
-                flat = np.concatenate([p.ravel() for p in w])
-                yield pd.DataFrame({"place": np.arange(len(flat)), "weighted": flat * rows, "rows": rows})
-
-        # Averaged where they are, so the driver gets one set of weights however many partitions there are.
-        parts = data.mapInPandas(train_part, "place int, weighted double, rows long").groupBy("place")
-        mean = parts.agg((F.sum("weighted") / F.sum("rows")).alias("w")).toPandas().sort_values("place")["w"].to_numpy()
-        ws = [p.reshape(shape) for p, shape in zip(np.split(mean, ends), shapes)]
+                if len(y):
+                    total[:-1] += len(y) * np.concatenate([g.ravel() for g in _grads(ws, x, y)])
+                    total[-1] += ((_forward(ws, x)[-1][:, 0] - y) ** 2).sum()
+            yield pd.DataFrame({"place": np.arange(len(total)), "part": total})
+
+        summed = data.mapInPandas(sums, "place int, part double").groupBy("place").agg(F.sum("part").alias("s")).toPandas()
+        mean = summed.sort_values("place")["s"].to_numpy() / st["n"]
+        return float(mean[-1]), mean[:-1]
+
+    at = np.concatenate([w.ravel() for w in start])
+    (now, gradient), left = error(at), passes - 1
+    steps, changes = [], []
+    size = 1.0
+    while left > 0 and size > 1e-6:
+        step = size * _newton_step(steps, changes, gradient)
+        (then, there), left = error(at + step), left - 1
+        if not then <= now + 1e-4 * (step @ gradient):
+            size /= 4.0
+            continue
+        change = there - gradient
+        if step @ change > 1e-12:
+            steps, changes = [*steps[-9:], step], [*changes[-9:], change]
+        gain, at, now, gradient, size = now - then, at + step, then, there, 1.0
+        if gain < 1e-6 * now:
+            break
     data.unpersist()
-    return ws, y_m, y_s
+    return [p.reshape(shape) for p, shape in zip(np.split(at, ends), shapes)], y_m, y_s
 
 
 def mlp_predict(df: DataFrame, model, features: list[str], out: str = "prediction") -> DataFrame:
@@ -194,7 +210,7 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], label:
                  out: str = "prediction") -> DataFrame:
     """Majority label of the k nearest train rows (Euclidean), ties to the lower label.
 
-    Exact, by the blocked join of `cairn.operators.neighbors`.
+    Exact, by the join of `cairn.operators.neighbors`.
     """
     from cairn.operators.neighbors import knn_join
 
