@@ -111,6 +111,19 @@ def test_tfidf_of_three_texts(spark):
     assert len(got) == 6
 
 
+def test_tfidf_vectors_hold_the_weights_of_the_long_table(spark):
+    texts = ["one two two", "two three", "", None, "three three four one", "four"]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row_no long, doc_id long, clean_text string")
+    # Three of the four terms are kept; among equally frequent ones the first.
+    long = {(r["row_no"], r["term_no"]): r["weight"] for r in documents.tfidf_long(rows, 3).collect()}
+    got = {r["row_no"]: r["features"] for r in documents.tfidf_vectors(rows, 3).collect()}
+    assert len(got) == 6 and all(v.size == 3 for v in got.values())
+    sparse = {(n, int(i)): w for n, v in got.items() for i, w in enumerate(v.toArray()) if w}
+    assert sparse == pytest.approx(long)
+    empty = documents.tfidf_vectors(rows.where("row_no in (2, 3)")).collect()
+    assert [r["features"].toArray().tolist() for r in empty] == [[0.0], [0.0]]
+
+
 def test_retrieval_finds_the_nearest_chunks(spark, small):
     hits = documents.retrieve_top3(spark, small).toPandas()
     chunks = documents.embed(documents.chunk(spark, small)).select("row_no", "chunk_no", "embedding").toPandas()
