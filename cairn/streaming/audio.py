@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.plans import audio_models
 from cairn.plans.audio import files
-from cairn.session import job_dir
+from cairn.session import job_dir, stream_table
 from cairn.sources import shared_files
 
 
-def clip_stream(spark: SparkSession, base: str, file_glob: str = "audio_files*.parquet") -> DataFrame:
-    schema = files(spark, base).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 16).parquet(base)
+def clip_stream(spark: SparkSession, base: str) -> DataFrame:
+    return stream_table(spark, base, "audio_files", files(spark, base).schema)
 
 
 def stream_score(spark: SparkSession, base: str) -> DataFrame:

@@ -19,16 +19,15 @@ from cairn.functions.core import MEASURES
 from cairn.operators import prep
 from cairn.plans import aqi, uploads
 from cairn.sources.artifacts import ArtifactStore
-from cairn.session import job_dir
+from cairn.session import job_dir, stream_table
 
 
 def _stream_dir(spark: SparkSession, name: str, source: str) -> str:
     return job_dir(spark, f"{name}/{hashlib.sha1(source.encode()).hexdigest()[:10]}")
 
 
-def upload_stream(spark: SparkSession, landing: str, file_glob: str = "retrain_uploads*.parquet") -> DataFrame:
-    return (spark.readStream.schema(uploads.UPLOAD_SCHEMA).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", 16).parquet(landing))
+def upload_stream(spark: SparkSession, landing: str) -> DataFrame:
+    return stream_table(spark, landing, "retrain_uploads", uploads.UPLOAD_SCHEMA)
 
 
 def stream_score(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ import shutil
 import pandas as pd
 from pyspark.sql import functions as F
 
+from cairn.plans.uploads import UPLOAD_SCHEMA, validate
 from cairn.sources.artifacts import ArtifactStore
 from cairn.streaming import images, uploads
 
@@ -75,3 +76,15 @@ def test_images_are_scored_once_and_by_their_pixels(spark, tmp_base, small):
     second = {r["image_id"]: r for r in rows}
     assert len(rows) == len(second) == len(first) + 1 and all(second[i] == r for i, r in first.items())
     assert second[10**9][1:] == first[again["image_id"].iloc[0]][1:]
+
+
+def in_parts(spark, small, base, name):
+    """A copy of the table as a folder of part files."""
+    spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+
+
+def test_versions_of_uploads_in_a_folder_of_part_files(spark, tmp_base, small):
+    base = landing(tmp_base, small, "versions")
+    in_parts(spark, small, base, "retrain_uploads")
+    accepted = validate(spark.read.parquet(f"{small}/retrain_uploads.parquet")).where("accepted")
+    assert uploads.retrain_batches(spark, base).count() == accepted.select("batch_id").distinct().count() > 0
