@@ -88,3 +88,10 @@ def test_versions_of_uploads_in_a_folder_of_part_files(spark, tmp_base, small):
     in_parts(spark, small, base, "retrain_uploads")
     accepted = validate(spark.read.parquet(f"{small}/retrain_uploads.parquet")).where("accepted")
     assert uploads.retrain_batches(spark, base).count() == accepted.select("batch_id").distinct().count() > 0
+
+
+def test_scores_of_uploads_in_a_folder_of_part_files(spark, tmp_base, small):
+    base = landing(tmp_base, small, "scores")
+    in_parts(spark, small, base, "retrain_uploads")
+    accepted = validate(spark.read.parquet(f"{small}/retrain_uploads.parquet")).where("accepted")
+    assert sorted(r["upload_id"] for r in uploads.stream_score(spark, base).collect()) == sorted(r["upload_id"] for r in accepted.collect())
