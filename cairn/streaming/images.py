@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.plans import images
-from cairn.session import job_dir
+from cairn.session import job_dir, stream_table
 from cairn.sources.artifacts import ArtifactStore
 
 ARTIFACT = "fruit_classifier"
@@ -37,8 +37,7 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
         images.top_classes(batch.where("jpeg").drop("jpeg"), model, scaler, labels).write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
         batch.where("not jpeg").select("image_id", "path", F.lit("not_jpeg").alias("reason")).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
 
-    landed = (spark.readStream.schema(images.pixels_table(spark, base).schema).option("pathGlobFilter", "image_pixels*.parquet")
-              .option("maxFilesPerTrigger", 16).parquet(base))
+    landed = stream_table(spark, base, "image_pixels", images.pixels_table(spark, base).schema)
     jpeg = F.coalesce(F.lower("path").endswith(".jpg"), F.lit(False))
     query = (landed.withColumn("jpeg", jpeg).dropDuplicates(["image_id", "jpeg"]).writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()

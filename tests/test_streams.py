@@ -95,3 +95,10 @@ def test_scores_of_uploads_in_a_folder_of_part_files(spark, tmp_base, small):
     in_parts(spark, small, base, "retrain_uploads")
     accepted = validate(spark.read.parquet(f"{small}/retrain_uploads.parquet")).where("accepted")
     assert sorted(r["upload_id"] for r in uploads.stream_score(spark, base).collect()) == sorted(r["upload_id"] for r in accepted.collect())
+
+
+def test_scores_of_images_in_a_folder_of_part_files(spark, tmp_base, small):
+    base = os.path.join(tmp_base, "folder")
+    in_parts(spark, small, base, "image_pixels")
+    jpeg = spark.read.parquet(f"{small}/image_pixels.parquet").where(F.lower("path").endswith(".jpg"))
+    assert sorted(r["image_id"] for r in images.stream_score(spark, base).collect()) == sorted(r["image_id"] for r in jpeg.collect())
