@@ -4,9 +4,19 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cairn.functions.strips import strip_udf
+from cairn.operators import images
 
 
 def test_a_function_sees_few_rows_at_a_time(spark):
     seen = strip_udf(lambda a, b: pd.Series([len(a)] * len(a)) + 1000 * (a + b), "long", 64)
     rows = spark.range(0, 1000, 1, 1).withColumn("n", seen("id", F.lit(0))).collect()
     assert all(r["n"] // 1000 == r["id"] and 0 < r["n"] % 1000 <= 64 for r in rows) and len(rows) == 1000
+
+
+def test_pictures_of_a_large_batch_keep_their_rows(spark):
+    def one(value, key):
+        return [float(value), float(key)]
+
+    rows = spark.range(0, 300, 1, 1).withColumn("v", F.when(F.col("id") % 7 != 0, F.col("id") * 2))
+    found = rows.select("id", "v", images.per_picture(one, "array<float>", F.col("v").cast("string"), F.col("id")).alias("x")).collect()
+    assert len(found) == 300 and all(r["x"] == (None if r["v"] is None else [r["v"], r["id"]]) for r in found)
