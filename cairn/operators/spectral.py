@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from cairn.functions.strips import strip_udf
+
+#: Sample blocks, and frames, whose results a worker holds at a time.
+_BLOCKS, _FRAMES = 16, 512
+
 # ----------------------------------------------------------------------------------------------
 # Filter banks (built from their defining rules)
 # ----------------------------------------------------------------------------------------------
@@ -105,6 +110,21 @@ KAISER_BETA = 8.6
 RESAMPLE_CONTEXT = 64
 
 
+@functools.lru_cache(maxsize=4)
+def _kernels(sr_in: int, sr_out: int) -> np.ndarray:
+    """Interpolation weights for every place that an output sample can have between two input samples.
+
+    The places repeat after sr_out / gcd output samples. Row p holds the weights for a place p * gcd / sr_out behind an input sample.
+    """
+    cutoff = min(1.0, sr_out / sr_in) * ROLLOFF
+    half = ZERO_CROSSINGS / cutoff
+    reach = int(math.ceil(half))
+    step = math.gcd(sr_in, sr_out)
+    t = (np.arange(0, sr_out, step) / sr_out)[:, None] - np.arange(-reach + 1, reach + 1)
+    win = np.i0(KAISER_BETA * np.sqrt(np.clip(1.0 - (t / half) ** 2, 0.0, 1.0))) / np.i0(KAISER_BETA)
+    return np.where(np.abs(t) < half, cutoff * np.sinc(cutoff * t) * win, 0.0)
+
+
 def resample_block(buf: np.ndarray, off: int, s0: int, length: int, n: int, sr_in: int, sr_out: int):
     """Output samples whose time falls inside input samples [s0, s0 + length) of a clip of n
     samples. Returns (first output index, samples)."""
@@ -112,17 +132,12 @@ def resample_block(buf: np.ndarray, off: int, s0: int, length: int, n: int, sr_i
     m1 = -(-(s0 + length) * sr_out // sr_in)
     if m1 <= m0:
         return m0, np.zeros(0, dtype=np.float32)
-    cutoff = min(1.0, sr_out / sr_in) * ROLLOFF
-    half = ZERO_CROSSINGS / cutoff
-    reach = int(math.ceil(half))
-    x = np.arange(m0, m1, dtype=np.float64) * sr_in / sr_out
-    k = np.floor(x).astype(np.int64)[:, None] + np.arange(-reach + 1, reach + 1)[None, :]
-    t = x[:, None] - k
-    inside = (np.abs(t) < half) & (k >= 0) & (k < n)
-    win = np.i0(KAISER_BETA * np.sqrt(np.clip(1.0 - (t / half) ** 2, 0.0, 1.0))) / np.i0(KAISER_BETA)
-    h = np.where(inside, cutoff * np.sinc(cutoff * t) * win, 0.0)
-    idx = np.clip(k - off, 0, len(buf) - 1)
-    y = (h * buf[idx]).sum(axis=1)
+    kernels = _kernels(sr_in, sr_out)
+    reach = kernels.shape[1] // 2
+    before, behind = np.divmod(np.arange(m0, m1, dtype=np.int64) * sr_in, sr_out)
+    k = before[:, None] + np.arange(-reach + 1, reach + 1)[None, :]
+    near = np.where((k >= 0) & (k < n), buf[np.clip(k - off, 0, len(buf) - 1)], 0.0)
+    y = (kernels[behind // math.gcd(sr_in, sr_out)] * near).sum(axis=1)
     return m0, y.astype(np.float32)
 
 
@@ -134,7 +149,6 @@ def resample_blocks(blocks: DataFrame, rate: int) -> DataFrame:
     b holds the output samples timed inside input block b, so blocks stay in order and the
     clip's output length is ceil(n * rate / sample_rate)."""
 
-    @pandas_udf(RESAMPLED)
     def run(prev: pd.Series, cur: pd.Series, nxt: pd.Series, start: pd.Series, total: pd.Series, sr: pd.Series) -> pd.DataFrame:
         starts, outs = [], []
         for p, c, nx, s0, n, r in zip(prev, cur, nxt, start, total, sr):
@@ -148,7 +162,7 @@ def resample_blocks(blocks: DataFrame, rate: int) -> DataFrame:
         return pd.DataFrame({"start": starts, "samples": outs})
 
     ext = with_context(blocks, RESAMPLE_CONTEXT)
-    r = ext.select("clip_id", "block_no", run("prev", "samples", "nxt", "start", "total", "sample_rate").alias("r"))
+    r = ext.select("clip_id", "block_no", strip_udf(run, RESAMPLED, _BLOCKS)("prev", "samples", "nxt", "start", "total", "sample_rate").alias("r"))
     return r.select("clip_id", "block_no", F.col("r.start").alias("start"), F.col("r.samples").alias("samples"),
                     F.lit(rate).alias("sample_rate"))
 
@@ -182,7 +196,6 @@ def frames_of_block(buf: np.ndarray, off: int, s0: int, length: int, n: int, fra
 def stft_frames(blocks: DataFrame, frame: int = 2048, hop: int = 512) -> DataFrame:
     """(clip_id, frame_no, mag array<float>) for blocks (clip_id, block_no, start, samples)."""
 
-    @pandas_udf(FRAMES)
     def run(prev: pd.Series, cur: pd.Series, nxt: pd.Series, start: pd.Series, total: pd.Series) -> pd.Series:
         out = []
         for p, c, nx, s0, n in zip(prev, cur, nxt, start, total):
@@ -192,7 +205,7 @@ def stft_frames(blocks: DataFrame, frame: int = 2048, hop: int = 512) -> DataFra
         return pd.Series(out)
 
     ext = with_context(blocks.where(F.size("samples") > 0), frame)
-    return ext.select("clip_id", F.explode(run("prev", "samples", "nxt", "start", "total")).alias("r")).select(
+    return ext.select("clip_id", F.explode(strip_udf(run, FRAMES, _BLOCKS)("prev", "samples", "nxt", "start", "total")).alias("r")).select(
         "clip_id", "r.frame_no", "r.mag")
 
 
@@ -217,7 +230,6 @@ def frame_features(frames: DataFrame, sr_col: str, n_mels: int = 128, roll_perce
     so the frame's largest class is 1, and the magnitude-weighted spectral centroid, bandwidth
     (weighted std about the centroid) and roll-off frequency (85% of magnitude below it)."""
 
-    @pandas_udf(FRAME_FEATURES)
     def run(mag: pd.Series, sr: pd.Series) -> pd.DataFrame:
         n = len(mag)
         logmel, chroma = [None] * n, [None] * n
@@ -249,7 +261,7 @@ def frame_features(frames: DataFrame, sr_col: str, n_mels: int = 128, roll_perce
                 chroma[i] = ch[j]
         return pd.DataFrame({"logmel": logmel, "chroma": chroma, "centroid": cen, "bandwidth": bw, "rolloff": ro})
 
-    return frames.withColumn("f", run("mag", sr_col))
+    return frames.withColumn("f", strip_udf(run, FRAME_FEATURES, _FRAMES)("mag", sr_col))
 
 
 def cepstra(frames: DataFrame, logmel: str, clip_max: str, n_mfcc: int, out: str = "mfcc") -> DataFrame:

@@ -105,3 +105,13 @@ def test_onsets_at_tone_bursts(spark, tmp_path):
         assert any(abs(s - s0) <= 0.1 for s in starts)
     assert all(r["end_s"] - r["start_s"] >= 0.2 for r in seg)
     assert all(a["end_s"] == b["start_s"] for a, b in zip(seg, seg[1:]))
+
+
+def test_resampling_reuses_its_kernels():
+    spectral._kernels.cache_clear()
+    tone = np.sin(np.arange(22_050) * 2 * np.pi * 440 / 22_050)
+    parts = [spectral.resample_block(tone, 0, start, 11_025, len(tone), 22_050, 16_000) for start in (0, 11_025)]
+    assert spectral._kernels.cache_info().misses == 1 and spectral._kernels(22_050, 16_000).shape[0] == 320
+    got = np.concatenate([samples for _, samples in parts])
+    assert [at for at, _ in parts] == [0, 8_000] and len(got) == 16_000
+    assert np.abs(got - np.sin(np.arange(16_000) * 2 * np.pi * 440 / 16_000))[100:-100].max() < 1e-3
