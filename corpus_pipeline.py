@@ -7,6 +7,9 @@ told apart, and of rows that repeat each other one stays.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cairn.llm import decontamination, exact_duplicates, near_duplicates, piece_lattice, quality_votes
@@ -17,11 +20,28 @@ from cairn.session import job_dir, read_table
 
 #: Number of a row within a stage, since ids may repeat.
 ROW = "_row_of_stage"
+#: File that a row comes from.
+FILE = "_file_of_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row. It is written, so no later step can number them anew."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    """The documents with a number for each row.
+
+    Rows of whole Parquet files are numbered by their places in them, which every reading finds again. Other documents are written with
+    their numbers, so no later step can number them anew.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        placed = docs.withColumns({FILE: place["file_path"], ROW: place["row_index"]})
+        there = docs.sparkSession.read.parquet(*docs.inputFiles()).count()
+    except AnalysisException:
+        return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    files = placed.groupBy(FILE).agg(F.count("*").alias("n"), F.count_distinct(ROW).alias("places")).orderBy(FILE).collect()
+    if sum(f["n"] for f in files) != there or any(f["n"] != f["places"] for f in files):
+        return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    before = accumulate((f["n"] for f in files), initial=0)
+    starts = docs.sparkSession.createDataFrame([(f[FILE], n) for f, n in zip(files, before)], f"{FILE} string, _start bigint")
+    return placed.join(F.broadcast(starts), FILE).withColumn(ROW, F.col("_start") + F.col(ROW)).drop(FILE, "_start")
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from cairn.session import shared_dir
 
 
 def test_stages_drop_and_keep(spark, data_dir):
@@ -35,3 +38,19 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark, data_dir):
     leak = spark.read.parquet(f"{base}/benchmark.parquet").first()["text"]
     docs = spark.createDataFrame([(1, f"before {leak} after"), (1, unique)], "doc_id long, text string")
     assert [r["text"] for r in corpus_pipeline.without_benchmarks(spark, docs, base).collect()] == [unique]
+
+
+def test_documents_in_files_are_numbered_without_a_copy(spark, tmp_base):
+    spark.range(0, 500, 1, 3).selectExpr("id % 7 as doc_id", "concat('text ', id) as text").write.parquet(f"{tmp_base}/docs")
+    docs = spark.read.parquet(f"{tmp_base}/docs")
+    copies = lambda: set(os.listdir(folder)) if os.path.isdir(folder := f"{shared_dir(spark).removeprefix('file:')}/numbered-documents") else set()
+    before = copies()
+    rows = corpus_pipeline._numbered(docs)
+    found = {r["text"]: r[corpus_pipeline.ROW] for r in rows.collect()}
+    assert sorted(found.values()) == list(range(500)) and copies() == before
+    assert {r["text"]: r[corpus_pipeline.ROW] for r in rows.repartition(5).collect()} == found
+    # Parts or repeats of the files have no such places.
+    for other in (docs.limit(100), docs.where("doc_id = 3"), docs.withColumn("twice", F.explode(F.array(F.lit(1), F.lit(2))))):
+        rows = corpus_pipeline._numbered(other)
+        assert rows.select(corpus_pipeline.ROW).distinct().count() == other.count()
+    assert len(copies()) == len(before) + 3
