@@ -1,10 +1,12 @@
 """Results of large UDFs leave the worker a few rows at a time."""
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cairn.functions.strips import strip_udf
 from cairn.operators import images
+from cairn.plans import documents
 
 
 def test_a_function_sees_few_rows_at_a_time(spark):
@@ -20,3 +22,12 @@ def test_pictures_of_a_large_batch_keep_their_rows(spark):
     rows = spark.range(0, 300, 1, 1).withColumn("v", F.when(F.col("id") % 7 != 0, F.col("id") * 2))
     found = rows.select("id", "v", images.per_picture(one, "array<float>", F.col("v").cast("string"), F.col("id")).alias("x")).collect()
     assert len(found) == 300 and all(r["x"] == (None if r["v"] is None else [r["v"], r["id"]]) for r in found)
+
+
+def test_chunks_of_a_large_batch_leave_a_few_texts_at_a_time():
+    texts = [None if i % 9 == 0 else f"text {i} " * (i % 50) for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"row_no": range(1000), "doc_id": [i // 2 for i in range(1000)], "text": texts})
+    made = list(documents.text_chunks(iter([batch]), 100, 10))
+    assert all(len(set(b["row_no"].to_pylist())) <= documents.TEXTS_AT_ONCE for b in made)
+    expected = [(i, i // 2, n, c) for i, t in enumerate(texts) if t for n, c in enumerate(documents.split_text(t, 100, 10))]
+    assert [tuple(r.values()) for b in made for r in b.to_pylist()] == expected
