@@ -1,11 +1,12 @@
 """Results of large UDFs leave the worker a few rows at a time."""
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cairn.functions.strips import strip_udf
-from cairn.operators import images
+from cairn.operators import images, neighbors
 from cairn.plans import documents
 
 
@@ -31,3 +32,13 @@ def test_chunks_of_a_large_batch_leave_a_few_texts_at_a_time():
     assert all(len(set(b["row_no"].to_pylist())) <= documents.TEXTS_AT_ONCE for b in made)
     expected = [(i, i // 2, n, c) for i, t in enumerate(texts) if t for n, c in enumerate(documents.split_text(t, 100, 10))]
     assert [tuple(r.values()) for b in made for r in b.to_pylist()] == expected
+
+
+def test_distances_to_all_pivots_are_kept_for_few_rows(monkeypatch):
+    rng = np.random.default_rng(5)
+    index, x, seen = neighbors.PivotIndex(rng.normal(size=(40, 3))), rng.normal(size=(3000, 3)), []
+    whole = index.squares(x)
+    squares = index.squares
+    monkeypatch.setattr(index, "squares", lambda rows: seen.append(len(rows)) or squares(rows))
+    cell, dist = index.cells(x)
+    assert max(seen) <= neighbors._STRIP and (cell == whole.argmin(1)).all() and np.allclose(dist, np.sqrt(whole.min(1)))
