@@ -7,8 +7,6 @@ told apart, and of rows that repeat each other one stays.
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -36,11 +34,18 @@ def _numbered(docs: DataFrame) -> DataFrame:
         there = docs.sparkSession.read.parquet(*docs.inputFiles()).count()
     except AnalysisException:
         return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-    files = placed.groupBy(FILE).agg(F.count("*").alias("n"), F.count_distinct(ROW).alias("places")).orderBy(FILE).collect()
+    read = placed.select(FILE, ROW, F.monotonically_increasing_id().alias("at"))
+    # Files count in the order in which Spark reads them.
+    files = read.groupBy(FILE).agg(F.count("*").alias("n"), F.count_distinct(ROW).alias("places"), F.min("at").alias("at")).orderBy("at").collect()
     if sum(f["n"] for f in files) != there or any(f["n"] != f["places"] for f in files):
         return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-    before = accumulate((f["n"] for f in files), initial=0)
-    starts = docs.sparkSession.createDataFrame([(f[FILE], n) for f, n in zip(files, before)], f"{FILE} string, _start bigint")
+    starts, free = [], 0
+    for f in files:
+        # Parts of a large file may lie in several tasks, so its numbers may reach those of the next file.
+        free = max(free, f["at"])
+        starts.append((f[FILE], free))
+        free += f["n"]
+    starts = docs.sparkSession.createDataFrame(starts, f"{FILE} string, _start bigint")
     return placed.join(F.broadcast(starts), FILE).withColumn(ROW, F.col("_start") + F.col(ROW)).drop(FILE, "_start")
 
 
