@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cairn.operators.models import _newton_step, fit_mlp_regressor, mlp_predict
+from cairn.operators.models import _forward, _grads, _init_weights, _newton_step, fit_mlp_regressor, mlp_predict
 
 
 def test_newton_steps_find_the_minimum_of_a_quadratic():
@@ -23,6 +23,23 @@ def test_newton_steps_find_the_minimum_of_a_quadratic():
     assert np.allclose(h @ at, b, atol=1e-6)
 
 
+def test_one_pass_gives_the_error_and_its_gradient():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(40, 3)), rng.normal(size=40)
+    # Without a bias, rows that wake no unit would lie exactly on the bend of the next layer.
+    ws = [w + 0.1 for w in _init_weights([3, 5, 4, 1], rng)]
+    gradient, squares = _grads(ws, x, y)
+    assert np.isclose(squares, ((_forward(ws, x)[-1][:, 0] - y) ** 2).sum())
+    for layer, slope in zip(ws, gradient):
+        k = np.abs(slope).argmax()
+        start, around = layer.flat[k], []
+        for step in (1e-6, -1e-6):
+            layer.flat[k] = start + step
+            around.append(_grads(ws, x, y)[1] / len(y))
+        layer.flat[k] = start
+        assert np.isclose((around[0] - around[1]) / 2e-6, slope.flat[k], rtol=1e-3)
+
+
 def test_fit_does_not_depend_on_the_partitions(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1500, 2))
