@@ -11,18 +11,18 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from cairn.functions.strips import strip_udf
-
-#: Sample blocks, and frames, whose results a worker holds at a time.
-_BLOCKS, _FRAMES = 16, 512
+#: Sample blocks whose results a worker holds at a time.
+_BLOCKS = 16
 
 # ----------------------------------------------------------------------------------------------
 # Filter banks (built from their defining rules)
@@ -72,32 +72,56 @@ def chroma_bins(sr: int, n_fft: int) -> np.ndarray:
 # ----------------------------------------------------------------------------------------------
 
 
-def with_context(blocks: DataFrame, context: int) -> DataFrame:
-    """Blocks (clip_id, block_no, start, samples) plus `prev`/`nxt`: the last/first `context`
-    samples of the neighbouring blocks, and `total`, the clip length in samples.
+def with_context(blocks: DataFrame, context: int | Column) -> DataFrame:
+    """Blocks (clip_id, block_no, start, total, samples) plus `prev`/`nxt`: the last/first `context`
+    samples of the neighbouring blocks.
 
     Each block sends its two edges to the blocks next to it, so the samples of one long clip are
     spread over all tasks. Blocks of a clip are numbered without gaps.
     """
-    tot = blocks.groupBy("clip_id").agg(F.sum(F.size("samples")).cast("long").alias("total"))
+    context = F.lit(context) if isinstance(context, int) else context
     edge = blocks.schema["samples"].dataType
 
     def sent(step, own=None, prev=None, nxt=None):
         parts = ((own, T.StructType(blocks.schema.fields), "own"), (prev, edge, "prev"), (nxt, edge, "nxt"))
         return F.struct((F.col("block_no") + step).alias("to"), *[(F.lit(None) if v is None else v).cast(t).alias(n) for v, t, n in parts])
 
-    tail = F.slice("samples", F.greatest(F.size("samples") - context, F.lit(0)) + 1, F.lit(context))
-    parcels = F.array(sent(0, own=F.struct(*blocks.columns)), sent(1, prev=tail), sent(-1, nxt=F.slice("samples", 1, context)))
+    tail = F.slice("samples", F.greatest(F.size("samples") - context, F.lit(0)) + 1, context)
+    parcels = F.array(sent(0, own=F.struct(*blocks.columns)), sent(1, prev=tail), sent(-1, nxt=F.slice("samples", F.lit(1), context)))
     met = blocks.select("clip_id", F.explode(parcels).alias("p")).groupBy("clip_id", "p.to").agg(
         *[F.first(f"p.{c}", ignorenulls=True).alias(c) for c in ("own", "prev", "nxt")])
-    return met.where("own is not null").select("own.*", "prev", "nxt").join(tot, "clip_id")
+    return met.where("own is not null").select("own.*", "prev", "nxt")
+
+
+def _stretch(buf: np.ndarray, off: int, lo: int, hi: int) -> np.ndarray:
+    """Samples [lo, hi) of a clip from a buffer that begins at sample `off`; zeros outside the buffer."""
+    out = np.zeros(hi - lo)
+    a, b = max(lo, off), min(hi, off + len(buf))
+    if a < b:
+        out[a - lo:b - lo] = buf[a - off:b - off]
+    return out
 
 
-def _buffer(p, c, nx, s0):
-    p = np.asarray(p if p is not None else [], dtype=np.float64)
-    c = np.asarray(c, dtype=np.float64)
-    nx = np.asarray(nx if nx is not None else [], dtype=np.float64)
-    return np.concatenate([p, c, nx]), s0 - len(p), len(c)
+def _per_block(blocks: DataFrame, context: int | Column, results: Callable[..., dict | None], schema: T.StructType) -> DataFrame:
+    """Rows that `results` finds in each block, as columns by name.
+
+    It gets the samples of the block and its context, the place of the first of them in the clip, the block's start and length, the
+    length of the clip and its sample rate.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for k in range(0, len(pdf), _BLOCKS):
+                found = []
+                for r in pdf.iloc[k : k + _BLOCKS].itertuples(index=False):
+                    before = [] if r.prev is None else r.prev
+                    buf = np.concatenate([before, r.samples, [] if r.nxt is None else r.nxt]).astype(np.float64)
+                    rows = results(buf, r.start - len(before), r.start, len(r.samples), r.total, r.sample_rate)
+                    if rows:
+                        found.append(pd.DataFrame({"clip_id": r.clip_id, "block_no": r.block_no} | rows)[schema.names])
+                if found:
+                    yield pd.concat(found, ignore_index=True)
+
+    return with_context(blocks, context).mapInPandas(run, schema)
 
 
 # ----------------------------------------------------------------------------------------------
@@ -107,7 +131,11 @@ def _buffer(p, c, nx, s0):
 ZERO_CROSSINGS = 16
 ROLLOFF = 0.945
 KAISER_BETA = 8.6
-RESAMPLE_CONTEXT = 64
+
+
+def _reach(rate: int) -> Column:
+    """Input samples on either side of a place that its value at `rate` can depend on."""
+    return F.ceil(F.greatest(F.col("sample_rate") / rate, F.lit(1.0)) * (ZERO_CROSSINGS / ROLLOFF)).cast("int") + 1
 
 
 @functools.lru_cache(maxsize=4)
@@ -125,88 +153,75 @@ def _kernels(sr_in: int, sr_out: int) -> np.ndarray:
     return np.where(np.abs(t) < half, cutoff * np.sinc(cutoff * t) * win, 0.0)
 
 
-def resample_block(buf: np.ndarray, off: int, s0: int, length: int, n: int, sr_in: int, sr_out: int):
-    """Output samples whose time falls inside input samples [s0, s0 + length) of a clip of n
-    samples. Returns (first output index, samples)."""
-    m0 = -(-s0 * sr_out // sr_in)
-    m1 = -(-(s0 + length) * sr_out // sr_in)
-    if m1 <= m0:
-        return m0, np.zeros(0, dtype=np.float32)
+def _resampled(buf: np.ndarray, off: int, m0: int, m1: int, sr_in: int, sr_out: int) -> np.ndarray:
+    """Output samples [m0, m1) of a clip whose input samples from `off` on are in `buf`."""
+    if sr_in == sr_out:
+        return _stretch(buf, off, m0, m1).astype(np.float32)
     kernels = _kernels(sr_in, sr_out)
     reach = kernels.shape[1] // 2
     before, behind = np.divmod(np.arange(m0, m1, dtype=np.int64) * sr_in, sr_out)
-    k = before[:, None] + np.arange(-reach + 1, reach + 1)[None, :]
-    near = np.where((k >= 0) & (k < n), buf[np.clip(k - off, 0, len(buf) - 1)], 0.0)
-    y = (kernels[behind // math.gcd(sr_in, sr_out)] * near).sum(axis=1)
-    return m0, y.astype(np.float32)
+    near = sliding_window_view(_stretch(buf, off, before[0] - reach + 1, before[-1] + reach + 1), 2 * reach)
+    out, step = np.zeros(m1 - m0, dtype=np.float32), math.gcd(sr_in, sr_out)
+    # Samples that lie alike between their neighbours share a kernel and come at even distances.
+    for k in range(min(len(kernels), len(out))):
+        alike = out[k::len(kernels)]
+        alike[:] = near[before[k] - before[0]::sr_in // step][:len(alike)] @ kernels[behind[k] // step]
+    return out
+
 
+def _place(sample: int, sr_in: int, sr_out: int) -> int:
+    """The first output sample at or after an input sample."""
+    return -(-sample * sr_out // sr_in)
 
-RESAMPLED = T.StructType([T.StructField("start", T.LongType()), T.StructField("samples", T.ArrayType(T.FloatType()))])
+
+def resample_block(buf: np.ndarray, off: int, s0: int, length: int, n: int, sr_in: int, sr_out: int):
+    """Output samples whose time falls inside input samples [s0, s0 + length) of a clip of n
+    samples. Returns (first output index, samples)."""
+    m0, m1 = _place(s0, sr_in, sr_out), _place(s0 + length, sr_in, sr_out)
+    return m0, _resampled(buf[:n - off], off, m0, m1, sr_in, sr_out) if m1 > m0 else np.zeros(0, dtype=np.float32)
 
 
 def resample_blocks(blocks: DataFrame, rate: int) -> DataFrame:
-    """Blocks (clip_id, block_no, start, samples, sample_rate) resampled to `rate`. Output block
+    """Blocks (clip_id, block_no, start, total, samples, sample_rate) resampled to `rate`. Output block
     b holds the output samples timed inside input block b, so blocks stay in order and the
     clip's output length is ceil(n * rate / sample_rate)."""
 
-    def run(prev: pd.Series, cur: pd.Series, nxt: pd.Series, start: pd.Series, total: pd.Series, sr: pd.Series) -> pd.DataFrame:
-        starts, outs = [], []
-        for p, c, nx, s0, n, r in zip(prev, cur, nxt, start, total, sr):
-            buf, off, length = _buffer(p, c, nx, int(s0))
-            if int(r) == rate:
-                m0, y = int(s0), np.asarray(c, dtype=np.float32)
-            else:
-                m0, y = resample_block(buf, off, int(s0), length, int(n), int(r), rate)
-            starts.append(m0)
-            outs.append(y)
-        return pd.DataFrame({"start": starts, "samples": outs})
+    def results(buf, off, s0, length, n, sr):
+        start, samples = resample_block(buf, off, s0, length, n, sr, rate)
+        return {"start": [start], "samples": [samples]}
 
-    ext = with_context(blocks, RESAMPLE_CONTEXT)
-    r = ext.select("clip_id", "block_no", strip_udf(run, RESAMPLED, _BLOCKS)("prev", "samples", "nxt", "start", "total", "sample_rate").alias("r"))
-    return r.select("clip_id", "block_no", F.col("r.start").alias("start"), F.col("r.samples").alias("samples"),
-                    F.lit(rate).alias("sample_rate"))
+    schema = T.StructType([blocks.schema["clip_id"], blocks.schema["block_no"], T.StructField("start", T.LongType()),
+                           T.StructField("samples", T.ArrayType(T.FloatType()))])
+    return _per_block(blocks, _reach(rate), results, schema).withColumn("sample_rate", F.lit(rate))
 
 
 # ----------------------------------------------------------------------------------------------
 # Short-time spectra: periodic Hann frames, centred, zero padded at the clip edges
 # ----------------------------------------------------------------------------------------------
 
-FRAMES = T.ArrayType(T.StructType([T.StructField("frame_no", T.IntegerType()), T.StructField("mag", T.ArrayType(T.FloatType()))]))
-
-
-def frames_of_block(buf: np.ndarray, off: int, s0: int, length: int, n: int, frame: int, hop: int):
-    """Magnitude spectra of the frames whose centre sample lies in this block (the last block
-    also owns the final centre at n // hop * hop)."""
+def block_spectra(buf: np.ndarray, off: int, s0: int, length: int, n: int, sr: int, rate: int, frame: int, hop: int):
+    """Magnitude spectra at `rate` of the frames whose centre sample lies in this block (the last block
+    also owns the final centre), and the number of the first one."""
+    m0, m1, end = (_place(s, sr, rate) for s in (s0, s0 + length, n))
+    t0, t1 = -(-m0 // hop), end // hop if m1 >= end else (m1 - 1) // hop
+    if m1 <= m0 or t1 < t0:
+        return t0, np.zeros((0, frame // 2 + 1), dtype=np.float32)
+    a, b = t0 * hop - frame // 2, t1 * hop - frame // 2 + frame
+    lo, hi = max(a, 0), min(b, end)
+    samples = _stretch(_resampled(buf, off, lo, hi, sr, rate), lo, a, b)
     win = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(frame) / frame)
-    t0 = -(-s0 // hop)
-    t1 = (s0 + length - 1) // hop
-    if s0 + length >= n:
-        t1 = n // hop
-    rows = []
-    for t in range(int(t0), int(t1) + 1):
-        a = t * hop - frame // 2
-        fr = np.zeros(frame)
-        lo, hi = max(a, 0), min(a + frame, n)
-        if hi > lo:
-            fr[lo - a:hi - a] = buf[lo - off:hi - off]
-        rows.append((t, np.abs(np.fft.rfft(fr * win))))
-    return rows
+    return t0, np.abs(np.fft.rfft(sliding_window_view(samples, frame)[::hop] * win)).astype(np.float32)
 
 
 def stft_frames(blocks: DataFrame, frame: int = 2048, hop: int = 512) -> DataFrame:
-    """(clip_id, frame_no, mag array<float>) for blocks (clip_id, block_no, start, samples)."""
+    """(clip_id, frame_no, mag array<float>) for blocks (clip_id, block_no, start, total, samples)."""
 
-    def run(prev: pd.Series, cur: pd.Series, nxt: pd.Series, start: pd.Series, total: pd.Series) -> pd.Series:
-        out = []
-        for p, c, nx, s0, n in zip(prev, cur, nxt, start, total):
-            buf, off, length = _buffer(p, c, nx, int(s0))
-            out.append([{"frame_no": t, "mag": m.astype(np.float32).tolist()}
-                        for t, m in frames_of_block(buf, off, int(s0), length, int(n), frame, hop)])
-        return pd.Series(out)
+    def results(buf, off, s0, length, n, sr):
+        first, mag = block_spectra(buf, off, s0, length, n, sr, sr, frame, hop)
+        return {"frame_no": np.arange(first, first + len(mag)), "mag": list(mag)} if len(mag) else None
 
-    ext = with_context(blocks.where(F.size("samples") > 0), frame)
-    return ext.select("clip_id", F.explode(strip_udf(run, FRAMES, _BLOCKS)("prev", "samples", "nxt", "start", "total")).alias("r")).select(
-        "clip_id", "r.frame_no", "r.mag")
+    schema = T.StructType([blocks.schema["clip_id"], T.StructField("frame_no", T.IntegerType()), T.StructField("mag", T.ArrayType(T.FloatType()))])
+    return _per_block(blocks.withColumn("sample_rate", F.lit(1)), frame, results, schema)
 
 
 # ----------------------------------------------------------------------------------------------
@@ -215,53 +230,47 @@ def stft_frames(blocks: DataFrame, frame: int = 2048, hop: int = 512) -> DataFra
 
 AMIN = 1e-10
 TOP_DB = 80.0
+ROLL_PERCENT = 0.85
+
+
+def spectrum_features(mag: np.ndarray, sr: int, n_mels: int) -> dict:
+    """Features of magnitude spectra, one row each; `frame_features` names them."""
+    s = mag.astype(np.float64)
+    n_fft = 2 * (s.shape[1] - 1)
+    freqs = np.linspace(0, sr / 2.0, s.shape[1])
+    power = s * s
+    logmel = 10.0 * np.log10(np.maximum(power @ mel_filters(sr, n_fft, n_mels).T, AMIN))
+    classes = chroma_bins(sr, n_fft)
+    chroma = np.stack([power[:, classes == c].sum(axis=1) for c in range(12)], axis=1)
+    top = chroma.max(axis=1, keepdims=True)
+    tot = s.sum(axis=1)
+    safe, sounds = np.where(tot > 0, tot, 1.0), tot > 0
+    centroid = (s @ freqs) / safe
+    bandwidth = np.sqrt(np.maximum((s * (freqs - centroid[:, None]) ** 2).sum(axis=1) / safe, 0.0))
+    roll = np.minimum((np.cumsum(s, axis=1) < ROLL_PERCENT * tot[:, None]).sum(axis=1), s.shape[1] - 1)
+    return {"logmel": list(logmel), "loudest": logmel.max(axis=1), "chroma": list(np.divide(chroma, top, out=np.zeros_like(chroma), where=top > 0)),
+            "centroid": centroid * sounds, "bandwidth": bandwidth * sounds, "rolloff": freqs[roll] * sounds,
+            "rms": np.sqrt(power.sum(axis=1) * 2.0) / n_fft}
+
+
+def frame_features(blocks: DataFrame, rate: int | None = None, frame: int = 2048, hop: int = 512, n_mels: int = 128) -> DataFrame:
+    """One row per frame of blocks (clip_id, block_no, start, total, samples, sample_rate), at `rate` or else the clip's own.
+
+    `logmel` is the mel power in dB (10 log10, floor 1e-10) and `loudest` its maximum; `chroma` the energy per pitch class, scaled
+    so the frame's largest class is 1; then the magnitude-weighted spectral `centroid`, `bandwidth` (weighted std about the
+    centroid), `rolloff` frequency (85% of magnitude below it) and the `rms`. A block goes from samples to features in one
+    step, so neither resampled samples nor spectra, which are many times larger, leave the worker.
+    """
+    def results(buf, off, s0, length, n, sr):
+        to = rate or sr
+        first, mag = block_spectra(buf, off, s0, length, n, sr, to, frame, hop)
+        return {"frame_no": np.arange(first, first + len(mag))} | spectrum_features(mag, to, n_mels) if len(mag) else None
 
-FRAME_FEATURES = T.StructType([
-    T.StructField("logmel", T.ArrayType(T.DoubleType())),
-    T.StructField("chroma", T.ArrayType(T.DoubleType())),
-    T.StructField("centroid", T.DoubleType()),
-    T.StructField("bandwidth", T.DoubleType()),
-    T.StructField("rolloff", T.DoubleType()),
-])
-
-
-def frame_features(frames: DataFrame, sr_col: str, n_mels: int = 128, roll_percent: float = 0.85) -> DataFrame:
-    """Adds `f`: log-mel power in dB (10 log10, floor 1e-10), chroma energy per pitch class scaled
-    so the frame's largest class is 1, and the magnitude-weighted spectral centroid, bandwidth
-    (weighted std about the centroid) and roll-off frequency (85% of magnitude below it)."""
-
-    def run(mag: pd.Series, sr: pd.Series) -> pd.DataFrame:
-        n = len(mag)
-        logmel, chroma = [None] * n, [None] * n
-        cen, bw, ro = np.zeros(n), np.zeros(n), np.zeros(n)
-        srs = sr.to_numpy()
-        for r in np.unique(srs):
-            rows = np.nonzero(srs == r)[0]
-            s = np.stack([np.asarray(mag.iloc[i], dtype=np.float64) for i in rows])
-            n_fft = 2 * (s.shape[1] - 1)
-            freqs = np.linspace(0, r / 2.0, s.shape[1])
-            power = s * s
-            lm = 10.0 * np.log10(np.maximum(power @ mel_filters(int(r), n_fft, n_mels).T, AMIN))
-            pc = chroma_bins(int(r), n_fft)
-            ch = np.stack([power[:, pc == c].sum(axis=1) for c in range(12)], axis=1)
-            top = ch.max(axis=1, keepdims=True)
-            ch = np.divide(ch, top, out=np.zeros_like(ch), where=top > 0)
-            tot = s.sum(axis=1)
-            safe = np.where(tot > 0, tot, 1.0)
-            c = (s @ freqs) / safe
-            b = np.sqrt(np.maximum((s * (freqs[None, :] - c[:, None]) ** 2).sum(axis=1) / safe, 0.0))
-            cum = np.cumsum(s, axis=1)
-            k = np.minimum((cum < roll_percent * tot[:, None]).sum(axis=1), s.shape[1] - 1)
-            quiet = tot <= 0
-            cen[rows] = np.where(quiet, 0.0, c)
-            bw[rows] = np.where(quiet, 0.0, b)
-            ro[rows] = np.where(quiet, 0.0, freqs[k])
-            for j, i in enumerate(rows):
-                logmel[i] = lm[j]
-                chroma[i] = ch[j]
-        return pd.DataFrame({"logmel": logmel, "chroma": chroma, "centroid": cen, "bandwidth": bw, "rolloff": ro})
-
-    return frames.withColumn("f", strip_udf(run, FRAME_FEATURES, _FRAMES)("mag", sr_col))
+    values, one = T.ArrayType(T.DoubleType()), T.DoubleType()
+    kinds = {"frame_no": T.IntegerType(), "logmel": values, "loudest": one, "chroma": values, "centroid": one, "bandwidth": one, "rolloff": one, "rms": one}
+    schema = T.StructType([blocks.schema["clip_id"], *[T.StructField(name, kind) for name, kind in kinds.items()]])
+    half = F.lit(frame // 2) if rate is None else F.ceil(F.col("sample_rate") * (frame // 2) / rate).cast("int") + _reach(rate)
+    return _per_block(blocks, half, results, schema)
 
 
 def cepstra(frames: DataFrame, logmel: str, clip_max: str, n_mfcc: int, out: str = "mfcc") -> DataFrame:
@@ -269,11 +278,10 @@ def cepstra(frames: DataFrame, logmel: str, clip_max: str, n_mfcc: int, out: str
 
     @pandas_udf(T.ArrayType(T.DoubleType()))
     def run(lm: pd.Series, top: pd.Series) -> pd.Series:
-        out_rows = []
-        for v, t in zip(lm, top):
-            x = np.maximum(np.asarray(v, dtype=np.float64), float(t) - TOP_DB)
-            out_rows.append(dct_matrix(n_mfcc, len(x)) @ x)
-        return pd.Series(out_rows)
+        if lm.empty:
+            return lm
+        x = np.maximum(np.stack(lm.to_numpy()), top.to_numpy()[:, None] - TOP_DB)
+        return pd.Series(list(x @ dct_matrix(n_mfcc, x.shape[1]).T))
 
     return frames.withColumn(out, run(logmel, clip_max))
 

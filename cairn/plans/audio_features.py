@@ -27,14 +27,10 @@ def clip_blocks(spark: SparkSession, base: str, clips: DataFrame | None = None)
     return blocks(spark, base).join(f, "clip_id")
 
 
-def resampled(spark: SparkSession, base: str, rate: int = COMMON_RATE, clips: DataFrame | None = None) -> DataFrame:
-    return spectral.resample_blocks(clip_blocks(spark, base, clips), rate)
-
-
 def resample(spark: SparkSession, base: str, rate: int = COMMON_RATE) -> DataFrame:
     """Every clip at `rate` samples per second (Kaiser-windowed sinc, anti-aliased when the rate
     drops), one row per block: (clip_id, block_no, start_sample, n_samples, samples, sample_rate)."""
-    r = resampled(spark, base, rate)
+    r = spectral.resample_blocks(clip_blocks(spark, base), rate)
     return r.select("clip_id", "block_no", F.col("start").alias("start_sample"),
                     F.size("samples").cast("long").alias("n_samples"), "samples", "sample_rate")
 
@@ -42,22 +38,18 @@ def resample(spark: SparkSession, base: str, rate: int = COMMON_RATE) -> DataFra
 def mel_spectrogram(spark: SparkSession, base: str, n_mels: int = 20, frame: int = 2048, hop: int = 512) -> DataFrame:
     """Mel power per frame in dB relative to the clip's loudest mel bin, floored 80 dB below it,
     each clip at its own rate: (clip_id, frame_no, mel_db array<float> of n_mels)."""
-    b = clip_blocks(spark, base)
-    fr = spectral.stft_frames(b, frame, hop).join(files(spark, base).select("clip_id", "sample_rate"), "clip_id")
-    feats = spectral.frame_features(fr, "sample_rate", n_mels=n_mels).select("clip_id", "frame_no", F.col("f.logmel").alias("lm"))
-    feats = feats.persist()
-    top = feats.groupBy("clip_id").agg(F.max(F.array_max("lm")).alias("top"))
-    db = F.transform("lm", lambda v: F.greatest(v - F.col("top"), F.lit(-spectral.TOP_DB)).cast("float"))
+    feats = spectral.frame_features(clip_blocks(spark, base), None, frame, hop, n_mels).select("clip_id", "frame_no", "logmel", "loudest").persist()
+    top = feats.groupBy("clip_id").agg(F.max("loudest").alias("top"))
+    db = F.transform("logmel", lambda v: F.greatest(v - F.col("top"), F.lit(-spectral.TOP_DB)).cast("float"))
     return feats.join(top, "clip_id").select("clip_id", F.col("frame_no").cast("int"), db.alias("mel_db"))
 
 
 def frame_table(spark: SparkSession, base: str, n_mfcc: int = 30, clips: DataFrame | None = None) -> DataFrame:
     """Per frame of every clip at the common rate: 30 MFCCs, chroma, centroid, bandwidth, roll-off."""
-    fr = spectral.stft_frames(resampled(spark, base, clips=clips), 2048, 512).withColumn("sr", F.lit(COMMON_RATE))
-    feats = spectral.frame_features(fr, "sr", n_mels=N_MELS).select("clip_id", "frame_no", "f.*").persist()
-    top = feats.groupBy("clip_id").agg(F.max(F.array_max("logmel")).alias("top"))
+    feats = spectral.frame_features(clip_blocks(spark, base, clips), COMMON_RATE, n_mels=N_MELS).persist()
+    top = feats.groupBy("clip_id").agg(F.max("loudest").alias("top"))
     withtop = feats.join(top, "clip_id")
-    return spectral.cepstra(withtop, "logmel", "top", n_mfcc).drop("logmel", "top")
+    return spectral.cepstra(withtop, "logmel", "top", n_mfcc).drop("logmel", "loudest", "top")
 
 
 def mfcc_features(spark: SparkSession, base: str) -> DataFrame:
@@ -82,13 +74,10 @@ SPECTRAL_NAMES = (
 
 def spectral_summary(frames: DataFrame) -> DataFrame:
     """(clip_id, features array<double> of 56) from a frame table, in SPECTRAL_NAMES order."""
-    f = frames.select("clip_id", F.slice("mfcc", 1, 13).alias("mfcc13"), "chroma",
-                      F.array("centroid", "bandwidth", "rolloff").alias("shape"))
-    parts = [spectral.array_mean_std(f, "clip_id", c).withColumnsRenamed({"mean": f"{c}_mean", "std": f"{c}_std"})
-             for c in ("mfcc13", "chroma", "shape")]
-    j = parts[0].join(parts[1], "clip_id").join(parts[2], "clip_id")
-    shape = F.flatten(F.transform(F.arrays_zip("shape_mean", "shape_std"), lambda z: F.array(z["shape_mean"], z["shape_std"])))
-    return j.select("clip_id", F.concat("mfcc13_mean", "mfcc13_std", "chroma_mean", "chroma_std", shape).alias("features"))
+    values = F.concat(F.slice("mfcc", 1, 13), "chroma", F.array("centroid", "bandwidth", "rolloff"))
+    both = spectral.array_mean_std(frames.select("clip_id", values.alias("v")), "clip_id", "v")
+    parts = [F.slice(c, at, n) for at, n in ((1, 13), (14, 12), (26, 1), (27, 1), (28, 1)) for c in ("mean", "std")]
+    return both.select("clip_id", F.concat(*parts).alias("features"))
 
 
 def spectral_features(spark: SparkSession, base: str, clips: DataFrame | None = None) -> DataFrame:
@@ -126,12 +115,12 @@ ONSET_DELTA = 0.07
 MIN_SEGMENT_S = 0.2
 
 
-def onset_envelope(spark: SparkSession, base: str) -> DataFrame:
+def onset_envelope(spark: SparkSession, base: str, clips: DataFrame | None = None) -> DataFrame:
     """(clip_id, frame_no, env): mean over 128 mel bands of the rise in dB (relative to the
     clip's loudest bin, floored 80 dB below) from the previous frame, scaled to 0..1 per clip."""
-    fr = spectral.stft_frames(resampled(spark, base), 2048, ONSET_HOP).withColumn("sr", F.lit(COMMON_RATE))
-    lm = spectral.frame_features(fr, "sr", n_mels=N_MELS).select("clip_id", "frame_no", F.col("f.logmel").alias("lm")).persist()
-    top = lm.groupBy("clip_id").agg(F.max(F.array_max("lm")).alias("top"))
+    lm = spectral.frame_features(clip_blocks(spark, base, clips), COMMON_RATE, hop=ONSET_HOP, n_mels=N_MELS).select(
+        "clip_id", "frame_no", F.col("logmel").alias("lm"), "loudest").persist()
+    top = lm.groupBy("clip_id").agg(F.max("loudest").alias("top"))
     db = lm.join(top, "clip_id").select(
         "clip_id", "frame_no", F.transform("lm", lambda v: F.greatest(v - F.col("top"), F.lit(-spectral.TOP_DB))).alias("db"))
     w = Window.partitionBy("clip_id").orderBy("frame_no")
@@ -146,13 +135,13 @@ def onset_envelope(spark: SparkSession, base: str) -> DataFrame:
                     F.when(hi > lo, (F.col("flux") - lo) / (hi - lo)).otherwise(F.lit(0.0)).alias("env"))
 
 
-def onset_segments(spark: SparkSession, base: str) -> DataFrame:
+def onset_segments(spark: SparkSession, base: str, clips: DataFrame | None = None) -> DataFrame:
     """Per clip, segments between its start, its onsets and its end that last at
     least 0.2 s: (clip_id, seg_no, start_s, end_s, start_sample, end_sample) at the clip's rate.
 
     A frame is an onset when its envelope is at least the mean of the frames 0.1 s around it plus
     0.07; each onset moves back to the latest local minimum of the envelope at or before it."""
-    env = onset_envelope(spark, base)
+    env = onset_envelope(spark, base, clips)
     w = Window.partitionBy("clip_id").orderBy("frame_no")
     avg_span = int(0.10 * COMMON_RATE // ONSET_HOP)
     local_mean = F.avg("env").over(w.rowsBetween(-avg_span, avg_span))
@@ -196,13 +185,11 @@ def media_to_dataset(spark: SparkSession, base: str) -> DataFrame:
     ann = read_table(spark, base, "audio_annotations").dropDuplicates(["clip_id", "ann_pos"])
     ann = ann.where(F.col("start_time") <= F.col("end_time"))
     annotated = ann.select("clip_id").distinct()
-    segs = onset_segments(spark, base).join(annotated, "clip_id", "left_semi").persist()
+    segs = onset_segments(spark, base, annotated).join(annotated, "clip_id", "left_semi").persist()
 
-    fr = spectral.stft_frames(resampled(spark, base, clips=annotated), 2048, 512)
-    fr = fr.withColumn("rms", F.sqrt(F.aggregate("mag", F.lit(0.0), lambda a, v: a + v * v) * 2.0) / F.lit(2048.0))
-    feats = spectral.frame_features(fr.withColumn("sr", F.lit(COMMON_RATE)), "sr", n_mels=N_MELS).select(
-        "clip_id", "frame_no", "rms", F.col("f.logmel").alias("logmel"))
-    top = feats.groupBy("clip_id").agg(F.max(F.array_max("logmel")).alias("top"))
+    feats = spectral.frame_features(clip_blocks(spark, base, annotated), COMMON_RATE, n_mels=N_MELS).select(
+        "clip_id", "frame_no", "rms", "logmel", "loudest").persist()
+    top = feats.groupBy("clip_id").agg(F.max("loudest").alias("top"))
     frames = spectral.cepstra(feats.join(top, "clip_id"), "logmel", "top", 20).select(
         "clip_id", (F.col("frame_no") * 512.0 / COMMON_RATE).alias("t"), "rms", "mfcc")
 

@@ -115,3 +115,30 @@ def test_resampling_reuses_its_kernels():
     got = np.concatenate([samples for _, samples in parts])
     assert [at for at, _ in parts] == [0, 8_000] and len(got) == 16_000
     assert np.abs(got - np.sin(np.arange(16_000) * 2 * np.pi * 440 / 16_000))[100:-100].max() < 1e-3
+
+
+def _noise_base(folder, rate, size):
+    # Made-up clip: 24,000 samples of noise, cut into blocks of `size`.
+    y = np.random.default_rng(5).uniform(-0.5, 0.5, 24_000).astype(np.float32)
+    folder.mkdir()
+    pd.DataFrame([{"clip_id": 1, "path": "clips/train/cat/noise.wav", "split": "train", "label": "cat", "sample_rate": rate, "n_samples": len(y)}]
+                 ).astype({"sample_rate": "int32"}).to_parquet(folder / "audio_files.parquet")
+    pd.DataFrame([{"clip_id": 1, "block_no": b, "samples": y[s:s + size].tolist()} for b, s in enumerate(range(0, len(y), size))]
+                 ).astype({"block_no": "int32"}).to_parquet(folder / "audio_blocks.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("rate", [8_000, 22_050, 96_000])
+def test_cutting_a_clip_into_blocks_changes_no_feature(spark, tmp_path, rate):
+    whole, cut = (_noise_base(tmp_path / str(size), rate, size) for size in (24_000, 8_192))
+    np.testing.assert_allclose(_clip(audio_features.resample(spark, cut), 1), _clip(audio_features.resample(spark, whole), 1), atol=1e-6)
+    a, b = (audio_features.frame_table(spark, base).orderBy("frame_no").collect() for base in (whole, cut))
+    assert [r.frame_no for r in a] == [r.frame_no for r in b] == list(range(math.ceil(24_000 * 16_000 / rate) // 512 + 1))
+    np.testing.assert_allclose([r.mfcc for r in a], [r.mfcc for r in b], atol=1e-3)
+
+
+def test_samples_become_features_in_one_step(spark, tone_base):
+    # Spectra and resampled samples are many times larger than the features, so they stay in the worker that makes them.
+    frames = spectral.frame_features(audio_features.clip_blocks(spark, tone_base), 16_000)
+    plan = frames._jdf.queryExecution().analyzed().toString()
+    assert plan.count("MapInPandas") == 1 and "PythonUDF" not in plan
