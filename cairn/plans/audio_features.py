@@ -58,11 +58,9 @@ def mfcc_features(spark: SparkSession, base: str) -> DataFrame:
     ft = frame_table(spark, base).select("clip_id", "frame_no", "mfcc")
     d1 = spectral.deltas(ft, "clip_id", "frame_no", "mfcc", "d1")
     d2 = spectral.deltas(d1, "clip_id", "frame_no", "d1", "d2")
-    parts = [spectral.array_mean_std(d2, "clip_id", c).withColumnsRenamed({"mean": f"{c}_mean", "std": f"{c}_std"})
-             for c in ("mfcc", "d1", "d2")]
-    j = parts[0].join(parts[1], "clip_id").join(parts[2], "clip_id")
-    stats = F.concat("mfcc_mean", "mfcc_std", "d1_mean", "d1_std", "d2_mean", "d2_std")
-    return j.select("clip_id", F.slice("mfcc_mean", 1, 20).alias("mfcc20_mean"), stats.alias("mfcc30_stats"))
+    both = spectral.array_mean_std(d2.select("clip_id", F.concat("mfcc", "d1", "d2").alias("v")), "clip_id", "v")
+    stats = F.concat(*[F.slice(c, at, 30) for at in (1, 31, 61) for c in ("mean", "std")])
+    return both.select("clip_id", F.slice("mean", 1, 20).alias("mfcc20_mean"), stats.alias("mfcc30_stats"))
 
 
 SPECTRAL_NAMES = (
